@@ -71,7 +71,8 @@ def type_attributes(landed: DataFrame) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in SILVER_ATTRIBUTES.fields])
 
 
-def _financial_value(c: str):
+def clean_financial_value(c: str):
+    """The cleaned, typed value of one numeric financial column."""
     text = P.clean_numeric_text(c)
     kind = FINANCIAL_NUMERIC_TYPES[c]
     value = P.lenient_int(text) if kind == "int" else P.lenient_float(text)
@@ -89,7 +90,7 @@ def type_financials(landed: DataFrame) -> DataFrame:
     exprs = []
     for c in FINANCIAL_COLUMNS:
         if c in FINANCIAL_NUMERIC_TYPES:
-            exprs.append(_financial_value(c).alias(c))
+            exprs.append(clean_financial_value(c).alias(c))
         elif c in FINANCIAL_UNKNOWN_TOKENS:
             exprs.append(P.null_placeholder_token(c, FINANCIAL_UNKNOWN_TOKENS[c]).alias(c))
         elif c == "snapshot_date":

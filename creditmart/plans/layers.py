@@ -44,6 +44,7 @@ from creditmart.schemas import (
 from creditmart.sources.calendar import month_list, to_date
 from creditmart.sources.files import (
     CSV_OPTIONS,
+    mark_complete,
     month_specs,
     new_lake_dir,
     read_csv_table,
@@ -165,17 +166,20 @@ class Lake:
 
 def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
                  tables: Sequence[str] = TABLE_ORDER, first=None, last=None,
-                 clickstream_from_lake: bool = False) -> dict[str, dict[str, int]]:
+                 clickstream_from_lake: bool = False, from_lake: Iterable[str] = (),
+                 run_id: str | None = None) -> dict[str, dict[str, int]]:
     """Build ``tables`` for the months ``[first, last]`` (default: every
     table's whole calendar), each from the files of the layer below when that
     layer is part of the same run, else straight from the raw extracts.
 
     The as-of step reads the clickstream history up to the last processed
     month, including months before ``first``. The model dataset is always
-    rebuilt from the complete feature and label stores.
+    rebuilt from the complete feature and label stores. Tables named in
+    ``from_lake`` are read from the lake even when not built in this run.
+    When ``run_id`` is given, each finished table gets a commit marker.
     """
     mart = Mart(spark, source_dir)
-    built: set[str] = set()
+    built: set[str] = set(from_lake)
     counts: dict[str, dict[str, int]] = {}
 
     def source(table: str, lo=first, hi=last) -> DataFrame:
@@ -219,6 +223,8 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
         counts[table] = lake.write(table, df, lo, hi)
         if spec.month_column is None:
             counts[table] = {"": lake.read(table).count()}
+        if run_id is not None:
+            mark_complete(spark, lake.path(table), run_id)
         built.add(table)
     return counts
 

@@ -182,3 +182,19 @@ _FEATURE_TYPES = {
 FEATURE_STORE = _schema([(c, _FEATURE_TYPES.get(c, FloatType())) for c in FEATURE_STORE_COLUMNS])
 MODEL_DATASET = _schema([(f.name, f.dataType) for f in FEATURE_STORE.fields]
                         + [("label", IntegerType())])
+
+_SIMPLE_TYPES = {"string": StringType(), "date": DateType(), "int": IntegerType(),
+                 "float": FloatType()}
+
+
+def simple_schema(spec: str) -> StructType:
+    """A schema from ``"name type, ..."`` with simple types (string, date,
+    int, bigint, float, double); usable before any session exists."""
+    from pyspark.sql.types import DoubleType, LongType
+
+    types = {**_SIMPLE_TYPES, "bigint": LongType(), "double": DoubleType()}
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, types[kind], True))
+    return StructType(fields)

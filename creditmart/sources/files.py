@@ -139,3 +139,26 @@ def month_specs(months: Iterable[dt.date], column: str = "snapshot_date",
                 **fixed) -> list[dict]:
     """Partition specs for each month, with any fixed leading partition values."""
     return [{**fixed, column: m} for m in months]
+
+
+COMMIT_MARKER = "_committed"
+
+
+def mark_complete(spark: SparkSession, path: str, run_id: str) -> None:
+    """Record that every partition of the table at ``path`` was written by run
+    ``run_id``. The marker is a tiny hidden dataset that readers ignore."""
+    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode(
+        "overwrite").text(f"{path}/{COMMIT_MARKER}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` carries a commit marker."""
+    return path_exists(spark, f"{path}/{COMMIT_MARKER}")
