@@ -17,13 +17,25 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Digit counts each supported date pattern allows: one or two digits for a
+# day or month written d or M, exactly two for dd or MM, four for the year.
+DATE_SHAPES = {
+    "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
+}
+
+
 def parse_date(c: ColumnOrName, pattern: str) -> Column:
     """Parse text with a strict date pattern; NULL when it does not parse.
 
     ``d/M/yyyy`` reads ``1/3/2024`` and ``01/03/2024`` as 1 March 2024 and
-    rejects impossible dates such as ``30/2/2024``.
+    rejects impossible dates such as ``30/2/2024`` and over-long fields such
+    as ``027/02/2024``.
     """
-    return F.try_to_date(_col(c), pattern)
+    c = _col(c)
+    parsed = F.try_to_date(c, pattern)
+    shape = DATE_SHAPES.get(pattern)
+    return F.when(c.rlike(shape), parsed) if shape else parsed
 
 
 def lenient_int(c: ColumnOrName) -> Column:

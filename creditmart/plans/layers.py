@@ -173,7 +173,9 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
     layer is part of the same run, else straight from the raw extracts.
 
     The as-of step reads the clickstream history up to the last processed
-    month, including months before ``first``. The model dataset is always
+    month, including months before ``first``: from the lake when
+    ``clickstream_from_lake`` (the lake then holds the history), otherwise
+    typed from the raw extract. The model dataset is always
     rebuilt from the complete feature and label stores. Tables named in
     ``from_lake`` are read from the lake even when not built in this run.
     When ``run_id`` is given, each finished table gets a commit marker.
@@ -183,7 +185,7 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
     counts: dict[str, dict[str, int]] = {}
 
     def source(table: str, lo=first, hi=last) -> DataFrame:
-        if table in built or (table == "silver_clickstream" and clickstream_from_lake):
+        if table in built:
             return lake.read_months(table, lo, hi)
         return _in_memory(mart, table, lo, hi)
 
@@ -206,7 +208,14 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
             apps = temporal.applications(source("silver_loans"),
                                          _clip(first, FEATURE_FIRST_MONTH, max),
                                          _clip(last, FEATURE_LAST_MONTH, min))
-            history = source("silver_clickstream", None, last)
+            if clickstream_from_lake:
+                history = lake.read_months("silver_clickstream", None, last)
+            else:
+                history = source("silver_clickstream", first, last)
+                if first:
+                    before = to_date(first) - dt.timedelta(days=1)
+                    history = history.unionByName(
+                        _in_memory(mart, "silver_clickstream", None, before))
             df = temporal.application_clickstream(apps, history)
         elif table == "label_store":
             df = loans.label_loans(source("silver_loans"), DEFAULT_DPD, DEFAULT_MOB)

@@ -31,7 +31,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "inferSchema": "false", "multiLine": "true", "mode": "PERMISSIVE"}
+# On read, Spark would turn a quoted empty field into NULL like an unquoted
+# one; reading it as a control-character marker keeps the two apart.
+EMPTY_MARKER = "\u0001"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "inferSchema": "false", "multiLine": "true",
+                    "mode": "PERMISSIVE", "emptyValue": EMPTY_MARKER}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -132,7 +136,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """Read a partitioned CSV table by header name: data columns as text,
     partition columns cast to their declared types."""
     df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "string":
+            c = F.when(c == EMPTY_MARKER, F.lit("")).otherwise(c)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
 
 
 def month_specs(months: Iterable[dt.date], column: str = "snapshot_date",
