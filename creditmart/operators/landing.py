@@ -48,10 +48,11 @@ def land(raw: DataFrame, source: Source, first: str | dt.date | None = None,
     Values stay exactly as delivered; only ``snapshot_date`` becomes a date.
     Repeated rows are kept.
     """
-    lo = to_date(first or source.first_month)
-    hi = to_date(last or source.last_month)
-    tagged = tag_landing(raw, source)
-    kept = tagged.where(F.col(REASON).isNull() & F.col(PARSED).between(F.lit(lo), F.lit(hi)))
+    lo = max(to_date(first or source.first_month), to_date(source.first_month))
+    hi = min(to_date(last or source.last_month), to_date(source.last_month))
+    parsed = parse_date(F.col("snapshot_date"), source.date_pattern)
+    kept = raw.withColumn(PARSED, parsed).where(
+        F.col(PARSED).between(F.lit(lo), F.lit(hi)) & (F.dayofmonth(F.col(PARSED)) == 1))
     return kept.select(*[F.col(PARSED).alias(c) if c == "snapshot_date" else F.col(c)
                          for c in source.columns])
 

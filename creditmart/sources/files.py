@@ -88,6 +88,12 @@ def replace_partitions(
     options = dict(options or {})
     expected = list(expected or [])
     spark = df.sparkSession
+    # Rebalance by partition value: adaptive execution sizes the output files
+    # per month and splits a heavy month across tasks. The row counts are
+    # observed after that shuffle, in the write stage, whose metrics Spark
+    # merges once per partition even if an executor is lost and map output
+    # has to be recomputed.
+    df = df.hint("rebalance", *partition_by)
     obs = None
     if expected:
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -98,7 +104,7 @@ def replace_partitions(
                 cond = cond & (F.col(k) == F.lit(v))
             checks.append(F.count_if(cond).alias(f"p{i}"))
         df = df.observe(obs, *checks)
-    writer = (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    writer = (df.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .option("mapreduce.fileoutputcommitter.marksuccessfuljobs",
                       "true" if commit_marker else "false")
