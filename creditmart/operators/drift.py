@@ -3,9 +3,10 @@
 Both bin each feature at its exact deciles. A decile is the smallest value
 with at least that share of values at or below it. Cuts are found without
 sorting raw rows: values are first counted per (column, value), a running
-count over those distinct values marks the first value reaching each
-decile, and the nine cuts per column form a table whose size is bounded by
-the number of columns, which is then broadcast to bin the data. A value
+count over those distinct values (spread over value ranges, so no task holds
+a whole column) marks the first value reaching each decile, and the nine
+cuts per column form a table whose size is bounded by the number of
+columns, which is then broadcast to bin the data. A value
 equal to a cut falls in the lower bin, and equal cuts leave empty bins.
 """
 
@@ -32,16 +33,39 @@ def unpivot_values(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def decile_cuts(values: DataFrame, bins: int = 10) -> DataFrame:
+# Value ranges per column used to spread the running count across tasks.
+RANGES = 1000
+
+
+def decile_cuts(values: DataFrame, bins: int = 10, ranges: int = RANGES) -> DataFrame:
     """Exact cut points per column: ``column_name`` and ``cuts``, an array of
-    ``bins - 1`` ascending values (the 1/bins ... (bins-1)/bins quantiles)."""
+    ``bins - 1`` ascending values (the 1/bins ... (bins-1)/bins quantiles).
+
+    The running count over each column's sorted values is computed without
+    putting a whole column in one task: approximate quantiles split every
+    column into ``ranges`` value ranges, counts are summed per range (a table
+    bounded by columns x ranges, broadcast back), and the exact running count
+    inside each range only ever sorts that range's distinct values.
+    """
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    upto = (Window.partitionBy("column_name").orderBy("value")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = counts.select(
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = values.groupBy("column_name").agg(
+        F.percentile_approx("value", probs, 10 * ranges).alias("_edges"))
+    ranged = counts.join(F.broadcast(edges), "column_name").select(
         "column_name", "value", "_n",
-        F.sum("_n").over(upto).alias("_cum"),
-        F.sum("_n").over(Window.partitionBy("column_name")).alias("_total"))
+        F.size(F.filter("_edges", lambda e: F.col("value") > e)).alias("_range"))
+    per_range = ranged.groupBy("column_name", "_range").agg(F.sum("_n").alias("_range_n"))
+    before = (Window.partitionBy("column_name").orderBy("_range")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    starts = per_range.select(
+        "column_name", "_range",
+        F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_range_n").over(Window.partitionBy("column_name")).alias("_total"))
+    upto = (Window.partitionBy("column_name", "_range").orderBy("value")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = ranged.join(F.broadcast(starts), ["column_name", "_range"]).select(
+        "column_name", "value", "_n", "_total",
+        (F.col("_before") + F.sum("_n").over(upto)).alias("_cum"))
     # Quantile k is reached at the first value whose running count c has
     # c * bins >= k * total; each value marks the quantiles it reaches first.
     prev = F.col("_cum") - F.col("_n")

@@ -8,7 +8,6 @@ loan outcomes are kept out by an explicit allow-list.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditmart.functions.measures import positive_flag, safe_ratio
 from creditmart.schemas import CUSTOMER_FEATURES, FEATURE_STORE_COLUMNS

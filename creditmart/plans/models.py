@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from creditmart.plans.mart import Mart
 from creditmart.schemas import FEATURE_COLUMNS
 from creditmart.sources.calendar import month_list, to_date
-from creditmart.sources.files import new_lake_dir
+from creditmart.sources.files import materialize, new_lake_dir
 
 SEED = 611
 
@@ -115,7 +115,7 @@ def default_model_scoring(spark: SparkSession, source_dir: str,
     (a fresh folder under the shared scratch root by default), together with
     the holdout area under the ROC curve.
     """
-    data = model_inputs(Mart(spark, source_dir).model_dataset)
+    data = materialize(model_inputs(Mart(spark, source_dir).model_dataset))
     cutoff = F.lit(to_date(train_until))
     train = data.where(F.col("feature_snapshot_date") <= cutoff)
     holdout = data.where(F.col("feature_snapshot_date") > cutoff)
@@ -162,7 +162,7 @@ def default_model_training_at_scale(spark: SparkSession, source_dir: str, folds:
     is fitted once per fold; the result lists the holdout area under the ROC
     curve of every candidate and fold, plus each candidate's mean.
     """
-    data = model_inputs(Mart(spark, source_dir).model_dataset)
+    data = materialize(model_inputs(Mart(spark, source_dir).model_dataset))
     months = month_list("2023-01-01", "2025-01-01")
     candidates = {
         "logistic_l2_0.01": _logistic(0.01),

@@ -264,16 +264,20 @@ def upsert_customer_dimension(spark: SparkSession, source_dir: str, lake: Lake,
     """Merge each month's cleaned attributes and financials, in calendar
     order, into a current-state customer table (one row per customer).
 
+    The silver tables are written to the lake once (unless already there),
+    so each month is read with partition pruning instead of a raw rescan.
     Each merge writes a new version of the table, so lineage never grows
     across months and an interrupted merge leaves the previous version intact.
     """
-    mart = Mart(spark, source_dir)
     months = list(months or month_list(ATTRIBUTES.first_month, ATTRIBUTES.last_month))
+    tables = ["silver_attributes", "silver_financials"]
+    if not all(is_complete(spark, lake.path(t)) for t in tables):
+        build_tables(spark, source_dir, lake, tables, run_id=uuid.uuid4().hex)
     root = f"{lake.root}/current/customer_dimension"
     current = None
     for i, m in enumerate(months):
-        a = mart.silver_attributes.where(F.col("snapshot_date") == F.lit(m))
-        f = mart.silver_financials.where(F.col("snapshot_date") == F.lit(m))
+        a = lake.read_months("silver_attributes", m, m)
+        f = lake.read_months("silver_financials", m, m)
         update = profiles.customer_profile_asof(a, f, m)
         merged = update if current is None else profiles.merge_profiles(current, update)
         current = spark.read.parquet(_write_version(merged, root, i))
@@ -290,12 +294,14 @@ def upsert_loan_status(spark: SparkSession, source_dir: str, lake: Lake,
                        months: Sequence[dt.date] | None = None) -> DataFrame:
     """Merge each ledger month's resolved loan months into a current-state
     loan table; a loan's row is replaced only by a later month."""
-    mart = Mart(spark, source_dir)
     months = list(months or month_list(LEDGER.first_month, LEDGER.last_month))
+    if not is_complete(spark, lake.path("silver_loans")):
+        build_tables(spark, source_dir, lake, ["silver_loans"], run_id=uuid.uuid4().hex)
     root = f"{lake.root}/current/loan_status"
     current = None
     for i, m in enumerate(months):
-        update = profiles.loan_status(mart.loan_months.where(F.col("snapshot_date") == F.lit(m)))
+        month_rows = loans.resolve_loan_months(lake.read_months("silver_loans", m, m))
+        update = profiles.loan_status(month_rows)
         merged = update if current is None else profiles.merge_loan_status(current, update)
         current = spark.read.parquet(_write_version(merged, root, i))
     return current.select(*profiles.LOAN_STATUS_COLUMNS)

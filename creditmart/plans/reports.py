@@ -20,13 +20,13 @@ from creditmart.schemas import (
     FEATURE_FIRST_MONTH,
     FEATURE_COLUMNS,
     FEATURE_STORE,
-    LABEL_STORE,
     PROFILED_FEATURES,
     PSI_FEATURES,
     SOURCES,
     label_definition_name,
 )
 from creditmart.sources.calendar import month_spine, to_date
+from creditmart.sources.files import materialize
 
 # Definitions stored side by side in the multi-definition label store.
 STORE_DEFINITIONS = [(30, 6), (60, 6), (30, 3), (90, 12)]
@@ -251,14 +251,14 @@ def approx_dpd_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def population_stability_index(spark: SparkSession, source_dir: str,
                                base_month: str = FEATURE_FIRST_MONTH) -> DataFrame:
     """Monthly drift of each feature against the first feature month."""
-    feats = Mart(spark, source_dir).feature_store
+    feats = materialize(Mart(spark, source_dir).feature_store)
     values = drift.unpivot_values(feats, ["feature_snapshot_date"], PSI_FEATURES)
     return drift.population_stability(values, "feature_snapshot_date", to_date(base_month))
 
 
 def feature_information_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features ranked by information value against the month-6 label."""
-    model = Mart(spark, source_dir).model_dataset
+    model = materialize(Mart(spark, source_dir).model_dataset)
     values = drift.unpivot_values(model, ["label"], PROFILED_FEATURES, keep_missing=True)
     return drift.information_value(values)
 

@@ -178,3 +178,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` carries a commit marker."""
     return path_exists(spark, f"{path}/{COMMIT_MARKER}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from
+    the written copy: later uses do not recompute its plan, and a lost
+    executor does not force a rerun from the raw scan."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
