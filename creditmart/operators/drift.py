@@ -33,8 +33,10 @@ def unpivot_values(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-# Value ranges per column used to spread the running count across tasks.
-RANGES = 1000
+# Value ranges per column used to spread the running count across tasks;
+# each value is placed by comparing it with the range edges, so the count
+# trades placement work per value against the size of the largest range.
+RANGES = 64
 
 
 def decile_cuts(values: DataFrame, bins: int = 10, ranges: int = RANGES) -> DataFrame:
@@ -50,7 +52,7 @@ def decile_cuts(values: DataFrame, bins: int = 10, ranges: int = RANGES) -> Data
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / ranges for i in range(1, ranges)]
     edges = values.groupBy("column_name").agg(
-        F.percentile_approx("value", probs, 10 * ranges).alias("_edges"))
+        F.percentile_approx("value", probs, 10_000).alias("_edges"))
     ranged = counts.join(F.broadcast(edges), "column_name").select(
         "column_name", "value", "_n",
         F.size(F.filter("_edges", lambda e: F.col("value") > e)).alias("_range"))

@@ -180,9 +180,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{COMMIT_MARKER}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from
-    the written copy: later uses do not recompute its plan, and a lost
-    executor does not force a rerun from the raw scan."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared
+    scratch root and continue from the written copy: later uses do not
+    recompute its plan, and a lost executor does not force a rerun from the
+    raw scan."""
+    path = new_lake_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
