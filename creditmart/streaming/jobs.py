@@ -194,6 +194,7 @@ def stream_portfolio_summary(spark: SparkSession, source_dir: str, lake_dir: str
 # --- multi-source point-in-time streams -------------------------------------------
 
 APP_ROWS = simple_schema("loan_id string, Customer_ID string, snapshot_date date, mob int")
+CUSTOMER_LOANS = simple_schema("Customer_ID string, loan_bucket int")
 ATTRIBUTE_ROWS = simple_schema("Customer_ID string, snapshot_date date, Age int")
 _FIN_TYPES = {f.name: f.dataType.simpleString()
               for f in TABLES["silver_financials"].schema.fields}
@@ -234,6 +235,10 @@ class _PointInTimeState:
                                  "Customer_ID")
         self.attrs = BatchStore(spark, f"{root}/state/attributes", ATTRIBUTE_ROWS, "Customer_ID")
         self.fins = BatchStore(spark, f"{root}/state/financials", FINANCIAL_ROWS, "Customer_ID")
+        # Which loan buckets hold each customer's applications, kept by
+        # customer bucket so a late customer row finds its loans by pruning.
+        self.index = BatchStore(spark, f"{root}/state/customer_loans", CUSTOMER_LOANS,
+                                "Customer_ID")
 
     def store(self, batch: DataFrame, batch_id: int, name: str, store: BatchStore):
         if name not in batch.columns:
@@ -253,15 +258,22 @@ def _point_in_time_stream(spark: SparkSession, source_dir: str, lake: Lake, name
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = {n: state.store(batch, batch_id, n, stores[n]) for n in sources}
-        loan_buckets = set(touched_buckets(new[LEDGER.name])) if new.get(LEDGER.name) else set()
-        changed = [new[n].select("Customer_ID") for n in sources
+        loan_buckets: set[int] = set()
+        if new.get(LEDGER.name) is not None:
+            apps = new[LEDGER.name].where(F.col("Customer_ID").isNotNull())
+            state.index.append(apps.select("Customer_ID", F.col(BUCKET).alias("loan_bucket"))
+                               .distinct(), batch_id)
+            loan_buckets |= set(touched_buckets(new[LEDGER.name]))
+        changed = [new[n].select("Customer_ID", BUCKET) for n in sources
                    if n != LEDGER.name and new.get(n) is not None]
         if changed:
             customers = changed[0]
             for c in changed[1:]:
                 customers = customers.unionByName(c)
-            affected = (result.read().join(customers.distinct(), "Customer_ID", "left_semi")
-                        .select(bucket_of(F.col("loan_id")).alias(BUCKET)))
+            customers = customers.distinct()
+            affected = (state.index.read(touched_buckets(customers))
+                        .join(customers.select("Customer_ID"), "Customer_ID", "left_semi")
+                        .select(F.col("loan_bucket").alias(BUCKET)))
             loan_buckets |= set(touched_buckets(affected))
         if not loan_buckets:
             return
