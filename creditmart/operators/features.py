@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from creditmart.functions.measures import positive_flag, safe_ratio
+from creditmart.operators.joins import split_hot_join
 from creditmart.schemas import CUSTOMER_FEATURES, FEATURE_STORE_COLUMNS
 
 ATTRIBUTE_FEATURES = ["Age"]
@@ -17,18 +18,21 @@ FINANCIAL_FEATURES = [c for c in CUSTOMER_FEATURES if c != "Age"]
 
 
 def assemble_features(app_clickstream: DataFrame, silver_attributes: DataFrame,
-                      silver_financials: DataFrame) -> DataFrame:
+                      silver_financials: DataFrame, **hot_key_options) -> DataFrame:
     """Feature rows for each application.
 
     Attributes and financials must match the application's customer and month
     exactly; there is no earlier-month fallback, every matching combination
     gives a row and a miss gives NULLs. The joins only carry the columns the
-    feature store publishes.
+    feature store publishes, and customer-months holding a large share of
+    applications are joined map-side (see :mod:`creditmart.operators.joins`).
     """
     keys = ["Customer_ID", "snapshot_date"]
     attrs = silver_attributes.select(*keys, *ATTRIBUTE_FEATURES)
     fins = silver_financials.select(*keys, *FINANCIAL_FEATURES)
-    joined = (app_clickstream.join(attrs, keys, "left").join(fins, keys, "left"))
+    # Both customer tables are joined at once so hot keys are found once.
+    customer = attrs.join(fins, keys, "full")
+    joined = split_hot_join(app_clickstream, customer, keys, "left", **hot_key_options)
     derived = {
         "debt_to_income_ratio": safe_ratio("Outstanding_Debt", "Annual_Income"),
         "emi_to_income_ratio": safe_ratio("Total_EMI_per_month", "Monthly_Inhand_Salary"),

@@ -1,0 +1,56 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of rows.
+
+A house account can own a third of all applications, so joining
+applications to per-customer tables on (customer, month) would send all of
+that customer's rows for a month to one task. The hot keys are found first
+with a pre-aggregated count; by construction there are at most
+``max_hot_keys`` of them. The other side's rows for those keys are
+broadcast, but only after their count is checked against a limit. Above
+it, the plain shuffle join (with adaptive skew splitting) is used instead.
+Rows of hot keys then join map-side wherever they are, and all other rows
+take the ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds at least 1 / MAX_HOT_KEYS of all rows (so there
+# are never more than MAX_HOT_KEYS hot keys) and at least MIN_HOT_ROWS rows.
+MAX_HOT_KEYS = 1000
+MIN_HOT_ROWS = 100_000
+# Largest number of other-side rows of hot keys that may be broadcast.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = MAX_HOT_KEYS,
+             min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Keys holding at least 1/``max_hot_keys`` of the rows and at least
+    ``min_hot_rows`` rows: a table of at most ``max_hot_keys`` rows."""
+    counts = df.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    threshold = max(total // max_hot_keys + (1 if total % max_hot_keys else 0), min_hot_rows, 1)
+    return counts.where(F.col("_rows") >= threshold).select(*keys)
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
+                   max_hot_keys: int = MAX_HOT_KEYS, min_hot_rows: int = MIN_HOT_ROWS,
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``left.join(right, keys, how)`` for ``how`` in (inner, left), with the
+    rows of hot left keys joined map-side against a broadcast of their
+    (size-checked) right rows."""
+    hot = hot_keys(left, keys, max_hot_keys, min_hot_rows)
+    if hot.isEmpty():
+        return left.join(right, list(keys), how)
+    hot_right = right.join(F.broadcast(hot), list(keys), "left_semi")
+    if hot_right.count() > max_broadcast_rows:
+        return left.join(right, list(keys), how)
+    flagged = left.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), list(keys), "left")
+    cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    warm = flagged.where(F.col("_hot")).drop("_hot")
+    return (cold.join(right, list(keys), how)
+            .unionByName(warm.join(F.broadcast(hot_right), list(keys), how)))

@@ -1,0 +1,35 @@
+"""Hot-key splitting gives exactly the rows of the plain join."""
+
+from __future__ import annotations
+
+from creditmart.operators.features import assemble_features
+from creditmart.operators.joins import hot_keys, split_hot_join
+from creditmart.plans.mart import Mart
+
+
+def _same(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_split_join_equals_plain_join(spark):
+    # Made-up rows: key "hot" holds most left rows, right has repeats and misses.
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(40)] + [("cold", 1), ("cold", 2), (None, 3), ("lone", 4)],
+        "k string, v int")
+    right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")],
+                                  "k string, w string")
+    assert [r.k for r in hot_keys(left, ["k"], max_hot_keys=4, min_hot_rows=1).collect()] == ["hot"]
+    for how in ("left", "inner"):
+        split = split_hot_join(left, right, ["k"], how, max_hot_keys=4, min_hot_rows=1)
+        _same(split, left.join(right, ["k"], how))
+    capped = split_hot_join(left, right, ["k"], "left", max_hot_keys=4, min_hot_rows=1,
+                            max_broadcast_rows=1)
+    _same(capped, left.join(right, ["k"], "left"))
+
+
+def test_feature_assembly_with_hot_keys(spark, odd_dir):
+    mart = Mart(spark, odd_dir)
+    args = (mart.application_clickstream, mart.silver_attributes, mart.silver_financials)
+    plain = assemble_features(*args)
+    split = assemble_features(*args, max_hot_keys=50, min_hot_rows=2)
+    _same(plain, split)
