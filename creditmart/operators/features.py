@@ -18,21 +18,27 @@ FINANCIAL_FEATURES = [c for c in CUSTOMER_FEATURES if c != "Age"]
 
 
 def assemble_features(app_clickstream: DataFrame, silver_attributes: DataFrame,
-                      silver_financials: DataFrame, **hot_key_options) -> DataFrame:
+                      silver_financials: DataFrame, balance_hot_keys: bool = False,
+                      **hot_key_options) -> DataFrame:
     """Feature rows for each application.
 
     Attributes and financials must match the application's customer and month
     exactly; there is no earlier-month fallback, every matching combination
     gives a row and a miss gives NULLs. The joins only carry the columns the
-    feature store publishes, and customer-months holding a large share of
-    applications are joined map-side (see :mod:`creditmart.operators.joins`).
+    feature store publishes. With ``balance_hot_keys`` (for applications
+    read from a stored table), customer-months holding a large share of
+    applications are joined map-side (see :mod:`creditmart.operators.joins`);
+    otherwise adaptive execution splits skewed join partitions.
     """
     keys = ["Customer_ID", "snapshot_date"]
     attrs = silver_attributes.select(*keys, *ATTRIBUTE_FEATURES)
     fins = silver_financials.select(*keys, *FINANCIAL_FEATURES)
     # Both customer tables are joined at once so hot keys are found once.
     customer = attrs.join(fins, keys, "full")
-    joined = split_hot_join(app_clickstream, customer, keys, "left", **hot_key_options)
+    if balance_hot_keys:
+        joined = split_hot_join(app_clickstream, customer, keys, "left", **hot_key_options)
+    else:
+        joined = app_clickstream.join(customer, keys, "left")
     derived = {
         "debt_to_income_ratio": safe_ratio("Outstanding_Debt", "Annual_Income"),
         "emi_to_income_ratio": safe_ratio("Total_EMI_per_month", "Monthly_Inhand_Salary"),

@@ -27,14 +27,17 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = MAX_HOT_KEYS,
-             min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+              min_hot_rows: int = MIN_HOT_ROWS) -> list[tuple]:
     """Keys holding at least 1/``max_hot_keys`` of the rows and at least
-    ``min_hot_rows`` rows: a table of at most ``max_hot_keys`` rows."""
+    ``min_hot_rows`` rows; there are at most ``max_hot_keys`` of them, so the
+    list returned to the driver is bounded."""
     counts = df.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(total // max_hot_keys + (1 if total % max_hot_keys else 0), min_hot_rows, 1)
-    return counts.where(F.col("_rows") >= threshold).select(*keys)
+    threshold = max(-(-total // max_hot_keys), min_hot_rows, 1)
+    top = (counts.where(F.col("_rows") >= threshold)
+           .orderBy(F.desc("_rows")).limit(max_hot_keys).collect())
+    return [tuple(r[k] for k in keys) for r in top]
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
@@ -42,10 +45,16 @@ def split_hot_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``left.join(right, keys, how)`` for ``how`` in (inner, left), with the
     rows of hot left keys joined map-side against a broadcast of their
-    (size-checked) right rows."""
-    hot = hot_keys(left, keys, max_hot_keys, min_hot_rows)
-    if hot.isEmpty():
+    (size-checked) right rows.
+
+    Finding the hot keys reads ``left`` twice more, so ``left`` should be a
+    stored table rather than an expensive plan.
+    """
+    found = hot_keys(left, keys, max_hot_keys, min_hot_rows)
+    if not found:
         return left.join(right, list(keys), how)
+    key_schema = left.select(*keys).schema
+    hot = left.sparkSession.createDataFrame(found, key_schema)
     hot_right = right.join(F.broadcast(hot), list(keys), "left_semi")
     if hot_right.count() > max_broadcast_rows:
         return left.join(right, list(keys), how)

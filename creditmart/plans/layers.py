@@ -222,7 +222,8 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
         elif table == "feature_store":
             df = features.assemble_features(source("application_clickstream"),
                                             source("silver_attributes"),
-                                            source("silver_financials"))
+                                            source("silver_financials"),
+                                            balance_hot_keys="application_clickstream" in built)
         elif table == "model_dataset":
             df = features.join_labels(source("feature_store", None, None),
                                       source("label_store", None, None))

@@ -18,7 +18,7 @@ def test_split_join_equals_plain_join(spark):
         "k string, v int")
     right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")],
                                   "k string, w string")
-    assert [r.k for r in hot_keys(left, ["k"], max_hot_keys=4, min_hot_rows=1).collect()] == ["hot"]
+    assert hot_keys(left, ["k"], max_hot_keys=4, min_hot_rows=1) == [("hot",)]
     for how in ("left", "inner"):
         split = split_hot_join(left, right, ["k"], how, max_hot_keys=4, min_hot_rows=1)
         _same(split, left.join(right, ["k"], how))
@@ -31,5 +31,5 @@ def test_feature_assembly_with_hot_keys(spark, odd_dir):
     mart = Mart(spark, odd_dir)
     args = (mart.application_clickstream, mart.silver_attributes, mart.silver_financials)
     plain = assemble_features(*args)
-    split = assemble_features(*args, max_hot_keys=50, min_hot_rows=2)
+    split = assemble_features(*args, balance_hot_keys=True, max_hot_keys=50, min_hot_rows=2)
     _same(plain, split)
