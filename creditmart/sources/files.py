@@ -16,6 +16,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -141,7 +142,13 @@ def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> Da
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned CSV table by header name: data columns as text,
     partition columns cast to their declared types."""
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    try:
+        df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    except AnalysisException as err:
+        # Only empty files: there is no header to bind by, and no rows.
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
