@@ -21,10 +21,21 @@ def as_text(df: DataFrame, source: Source) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in source.columns])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task
+    slots (one small file is read by one task) across all slots, so the
+    per-row parsing after it runs in parallel. Large inputs already split
+    into many partitions and are left as they are, with no extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw extract (Parquet) as text columns, by name."""
     source = SOURCES[name]
-    return as_text(spark.read.parquet(source_path(source_dir, name)), source)
+    return spread(as_text(spark.read.parquet(source_path(source_dir, name)), source))
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

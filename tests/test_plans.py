@@ -38,7 +38,9 @@ def test_report_plans_have_no_python_or_cartesian(spark, sf_small, job):
 
 def test_silver_typing_is_one_narrow_stage(spark, sf_small):
     plan = _plan(Mart(spark, sf_small).silver_loans)
-    assert "Exchange" not in plan
+    # The only exchange allowed spreads a small scan over all task slots.
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges), plan
 
 
 def test_month_reads_prune_partitions(spark, sf_small, tmp_path):
