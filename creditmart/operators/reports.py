@@ -290,3 +290,18 @@ def customer_key_variants(ids_by_table: dict[str, DataFrame]) -> DataFrame:
     shared = (per_id.groupBy("normal_form").agg(F.count(F.lit(1)).alias("_ids"))
               .where(F.col("_ids") > 1).select("normal_form"))
     return per_id.join(shared, "normal_form").select("Customer_ID", "normal_form", "source_tables")
+
+
+def collections_queue(loan_months: DataFrame, dpd: int = 30) -> DataFrame:
+    """Loans that newly reach ``dpd`` days past due in a month: at least
+    ``dpd`` now, and not already so in the loan's month just before (a loan
+    first seen already delinquent enters the queue in that month). One window
+    per loan, so the work splits by loan."""
+    w = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    prev_date = F.lag("snapshot_date").over(w)
+    prev_dpd = F.lag("dpd").over(w)
+    already = F.coalesce((prev_date == F.add_months("snapshot_date", -1)) & (prev_dpd >= dpd),
+                         F.lit(False))
+    flagged = loan_months.select("snapshot_date", "loan_id", "Customer_ID", "dpd",
+                                 "overdue_amt", "balance", already.alias("_already"))
+    return flagged.where((F.col("dpd") >= dpd) & ~F.col("_already")).drop("_already")

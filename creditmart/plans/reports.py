@@ -115,6 +115,11 @@ def top_customers_by_exposure(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.top_customers_by_exposure(exposure, 10)
 
 
+def collections_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans newly 30+ days past due each month, with balance and arrears."""
+    return reports.collections_queue(Mart(spark, source_dir).loan_months)
+
+
 def default_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Default rate of the training table by simple applicant segments."""
     return reports.default_rate_by_segment(Mart(spark, source_dir).model_dataset)

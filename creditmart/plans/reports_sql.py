@@ -498,3 +498,13 @@ LOAN_STATUS_SQL = f"""WITH {LOAN_MONTHS_CTES}
 SELECT loan_id, snapshot_date, mob, balance, overdue_amt, dpd FROM (
     SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_date DESC) AS rn
     FROM loan_months) WHERE rn = 1"""
+
+COLLECTIONS_QUEUE_SQL = f"""WITH {LOAN_MONTHS_CTES},
+flagged AS (
+    SELECT snapshot_date, loan_id, Customer_ID, dpd, overdue_amt, balance,
+           COALESCE(lag(snapshot_date) OVER w = CAST(snapshot_date - INTERVAL 1 MONTH AS DATE)
+                    AND lag(dpd) OVER w >= 30, false) AS already
+    FROM loan_months
+    WINDOW w AS (PARTITION BY loan_id ORDER BY snapshot_date))
+SELECT snapshot_date, loan_id, Customer_ID, dpd, overdue_amt, balance
+FROM flagged WHERE dpd >= 30 AND NOT already"""
