@@ -305,3 +305,25 @@ def collections_queue(loan_months: DataFrame, dpd: int = 30) -> DataFrame:
     flagged = loan_months.select("snapshot_date", "loan_id", "Customer_ID", "dpd",
                                  "overdue_amt", "balance", already.alias("_already"))
     return flagged.where((F.col("dpd") >= dpd) & ~F.col("_already")).drop("_already")
+
+
+def cure_rate_by_vintage(loan_months: DataFrame, dpd: int = 30, within: int = 3) -> DataFrame:
+    """Per origination month: loans that ever reach ``dpd`` days past due,
+    how many of them are current again (dpd 0) in a loan month at most
+    ``within`` months after they first reached it, and that share. Windows
+    and groups are per loan, so no step gathers a month or a customer."""
+    rows = loan_months.where(F.col("loan_start_date").isNotNull())
+    per_loan = Window.partitionBy("loan_id")
+    first_bad = F.min(F.when(F.col("dpd") >= dpd, F.col("snapshot_date"))).over(per_loan)
+    marked = rows.select("loan_id", "loan_start_date", "snapshot_date", "dpd",
+                         first_bad.alias("_first_bad"))
+    cured_row = ((F.col("dpd") == 0) & (F.col("snapshot_date") > F.col("_first_bad"))
+                 & (F.col("snapshot_date") <= F.add_months("_first_bad", within)))
+    loans = (marked.where(F.col("_first_bad").isNotNull())
+             .groupBy("loan_id")
+             .agg(F.min(F.trunc("loan_start_date", "month")).alias("vintage"),
+                  F.max(cured_row.cast("int")).alias("_cured")))
+    agg = loans.groupBy("vintage").agg(F.count(F.lit(1)).alias("delinquent_loans"),
+                                       F.sum("_cured").cast("long").alias("cured_loans"))
+    return agg.withColumn("cure_rate",
+                          (F.col("cured_loans") / F.col("delinquent_loans")).cast("double"))

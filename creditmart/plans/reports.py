@@ -120,6 +120,12 @@ def collections_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.collections_queue(Mart(spark, source_dir).loan_months)
 
 
+def cure_rate_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans reaching 30+ dpd that are current again within three
+    months, per origination month."""
+    return reports.cure_rate_by_vintage(Mart(spark, source_dir).loan_months)
+
+
 def default_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Default rate of the training table by simple applicant segments."""
     return reports.default_rate_by_segment(Mart(spark, source_dir).model_dataset)

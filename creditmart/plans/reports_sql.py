@@ -508,3 +508,18 @@ flagged AS (
     WINDOW w AS (PARTITION BY loan_id ORDER BY snapshot_date))
 SELECT snapshot_date, loan_id, Customer_ID, dpd, overdue_amt, balance
 FROM flagged WHERE dpd >= 30 AND NOT already"""
+
+CURE_RATE_BY_VINTAGE_SQL = f"""WITH {LOAN_MONTHS_CTES},
+marked AS (
+    SELECT loan_id, loan_start_date, snapshot_date, dpd,
+           min(CASE WHEN dpd >= 30 THEN snapshot_date END) OVER (PARTITION BY loan_id) AS first_bad
+    FROM loan_months WHERE loan_start_date IS NOT NULL),
+loans AS (
+    SELECT loan_id, min(CAST(date_trunc('month', loan_start_date) AS DATE)) AS vintage,
+           max(CASE WHEN dpd = 0 AND snapshot_date > first_bad
+                     AND snapshot_date <= CAST(first_bad + INTERVAL 3 MONTH AS DATE)
+                    THEN 1 ELSE 0 END) AS cured
+    FROM marked WHERE first_bad IS NOT NULL GROUP BY loan_id)
+SELECT vintage, count(*) AS delinquent_loans, CAST(sum(cured) AS BIGINT) AS cured_loans,
+       CAST(sum(cured) AS DOUBLE) / count(*) AS cure_rate
+FROM loans GROUP BY vintage"""
