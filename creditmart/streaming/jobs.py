@@ -325,3 +325,38 @@ def stream_feature_store(spark: SparkSession, source_dir: str, lake_dir: str | N
 
 
 
+
+
+def stream_loan_status(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
+                       available_now: bool = True) -> DataFrame:
+    """Current-state loan table kept up to date from the ledger stream.
+
+    The state keeps, per loan, the full typed row of its latest month after
+    resolving repeats and restatements of that month, so a restated row for
+    the latest month is weighed against the stored one, while rows for older
+    months never replace a newer month. The published table holds each
+    loan's latest snapshot_date, mob, balance, arrears and dpd.
+    """
+    lake = _lake(spark, lake_dir, "stream-loan-status")
+    silver_schema = TABLES["silver_loans"].schema
+    table = BucketedTable(spark, f"{lake.root}/current/loan_status", silver_schema, "loan_id")
+    order = ["snapshot_date", "dpd", "overdue_amt", "paid_amt", "balance", "Customer_ID"]
+    rest = [c for c in silver_schema.fieldNames() if c not in order and c != "loan_id"]
+    silver = cleaning.type_loans(landing.land(raw_stream(spark, source_dir, LEDGER.name), LEDGER))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("loan_id").agg(F.max(F.struct(*order, *rest)).alias("_b"))
+        return best.select("loan_id", *[F.col(f"_b.{c}").alias(c) for c in order + rest])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = latest(batch.where(F.col("loan_id").isNotNull())).withColumn(
+            BUCKET, bucket_of(F.col("loan_id")))
+        buckets = touched_buckets(rows)
+        if not buckets:
+            return
+        current = table.read(buckets).drop(BUCKET)
+        table.replace(latest(current.unionByName(rows.drop(BUCKET))), buckets, batch_id)
+
+    _finish(_start(silver, f"{lake.root}/_checkpoints/loan_status", available_now,
+                   foreach_batch=upsert))
+    return table.rows().select("loan_id", "snapshot_date", "mob", "balance", "overdue_amt", "dpd")

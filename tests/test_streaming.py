@@ -19,6 +19,7 @@ CASES = [
     ("stream_portfolio_summary", reports_sql.PORTFOLIO_MONTHLY_SUMMARY_SQL),
     ("stream_application_clickstream", core_sql.APPLICATION_CLICKSTREAM_SQL),
     ("stream_feature_store", core_sql.FEATURE_STORE_SQL),
+    ("stream_loan_status", reports_sql.LOAN_STATUS_SQL),
 ]
 
 
@@ -43,8 +44,8 @@ def test_stream_matches_batch(spark, sf_small, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf_small), sql, sf_small)
 
 
-@pytest.mark.parametrize("name,sql", [CASES[3], CASES[4], CASES[6]],
-                         ids=[CASES[3][0], CASES[4][0], CASES[6][0]])
+@pytest.mark.parametrize("name,sql", [CASES[3], CASES[4], CASES[6], CASES[7]],
+                         ids=[CASES[3][0], CASES[4][0], CASES[6][0], CASES[7][0]])
 def test_stream_order_independent(spark, sf_small, arrivals, name, sql, monkeypatch):
     original = jobs.raw_stream
     monkeypatch.setattr(jobs, "raw_stream",
