@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from creditmart.operators.reports import columns_to_rows
 
-# Relative accuracy target of the quantile sketches: rank error <= n / ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Relative accuracy of the quantile sketches: rank error <= n / ACCURACY (0.1%,
+# ten times inside the 1% monitoring tolerance).
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 
