@@ -1,0 +1 @@
+"""Structured Streaming jobs and the bucketed state tables they upsert."""
