@@ -327,3 +327,19 @@ def cure_rate_by_vintage(loan_months: DataFrame, dpd: int = 30, within: int = 3)
                                        F.sum("_cured").cast("long").alias("cured_loans"))
     return agg.withColumn("cure_rate",
                           (F.col("cured_loans") / F.col("delinquent_loans")).cast("double"))
+
+
+def early_closure_by_vintage(loan_months: DataFrame) -> DataFrame:
+    """Per origination month: loans, and those closed early (prepaid): the
+    loan's latest month is before the end of its tenure and shows a zero
+    balance. The latest month comes from a per-loan max of a struct, so each
+    loan is reduced map-side."""
+    rows = loan_months.where(F.col("loan_start_date").isNotNull())
+    per_loan = rows.groupBy("loan_id").agg(
+        F.min(F.trunc("loan_start_date", "month")).alias("vintage"),
+        F.max(F.struct("snapshot_date", "mob", "tenure", "balance")).alias("_last"))
+    closed = (F.col("_last.mob") < F.col("_last.tenure")) & (F.col("_last.balance") == 0)
+    agg = per_loan.groupBy("vintage").agg(F.count(F.lit(1)).alias("loans"),
+                                          F.count_if(closed).alias("early_closed"))
+    return agg.withColumn("early_closed_share",
+                          (F.col("early_closed") / F.col("loans")).cast("double"))

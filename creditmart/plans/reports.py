@@ -126,6 +126,11 @@ def cure_rate_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.cure_rate_by_vintage(Mart(spark, source_dir).loan_months)
 
 
+def early_closure_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans closed before the end of their tenure, per origination month."""
+    return reports.early_closure_by_vintage(Mart(spark, source_dir).loan_months)
+
+
 def default_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Default rate of the training table by simple applicant segments."""
     return reports.default_rate_by_segment(Mart(spark, source_dir).model_dataset)

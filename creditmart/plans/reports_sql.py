@@ -523,3 +523,15 @@ loans AS (
 SELECT vintage, count(*) AS delinquent_loans, CAST(sum(cured) AS BIGINT) AS cured_loans,
        CAST(sum(cured) AS DOUBLE) / count(*) AS cure_rate
 FROM loans GROUP BY vintage"""
+
+EARLY_CLOSURE_BY_VINTAGE_SQL = f"""WITH {LOAN_MONTHS_CTES},
+last_rows AS (
+    SELECT loan_id, min(CAST(date_trunc('month', loan_start_date) AS DATE)) AS vintage,
+           arg_max(mob, snapshot_date) AS mob, arg_max(tenure, snapshot_date) AS tenure,
+           arg_max(balance, snapshot_date) AS balance
+    FROM loan_months WHERE loan_start_date IS NOT NULL GROUP BY loan_id)
+SELECT vintage, count(*) AS loans,
+       count(*) FILTER (WHERE mob < tenure AND balance = 0) AS early_closed,
+       CAST(count(*) FILTER (WHERE mob < tenure AND balance = 0) AS DOUBLE) / count(*)
+           AS early_closed_share
+FROM last_rows GROUP BY vintage"""

@@ -22,6 +22,7 @@ CASES = [
     ("top_customers_by_exposure", reports_sql.TOP_CUSTOMERS_BY_EXPOSURE_SQL),
     ("collections_queue", reports_sql.COLLECTIONS_QUEUE_SQL),
     ("cure_rate_by_vintage", reports_sql.CURE_RATE_BY_VINTAGE_SQL),
+    ("early_closure_by_vintage", reports_sql.EARLY_CLOSURE_BY_VINTAGE_SQL),
     ("default_rate_by_segment", reports_sql.DEFAULT_RATE_BY_SEGMENT_SQL),
     ("row_count_audit", reports_sql.ROW_COUNT_AUDIT_SQL),
     ("duplicate_key_report", reports_sql.DUPLICATE_KEY_REPORT_SQL),
