@@ -31,3 +31,13 @@ def test_time_ordered_folds_never_train_on_the_future():
     months = [dt.date(2023, m, 1) for m in range(1, 13)]
     for train_end, valid_start, valid_end in models.time_ordered_folds(months, 3, 3):
         assert train_end < valid_start <= valid_end
+
+
+def test_time_ordered_cross_validation_reports_each_fold(spark, sf_small):
+    out = models.default_model_training_at_scale(spark, sf_small, folds=2, horizon=3).collect()
+    assert {r.model for r in out} == {"logistic_l2_0.01", "logistic_l2_0.1", "logistic_l2_1.0",
+                                      "gbt_depth_3"}
+    for r in out:
+        assert r.train_end < r.valid_start <= r.valid_end
+        assert 0.0 <= r.auc <= 1.0 and 0.0 <= r.mean_auc <= 1.0
+    assert sorted({r.fold for r in out}) == [1, 2]
