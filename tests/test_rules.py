@@ -145,3 +145,20 @@ def test_ratio_and_flag_rules(spark, ansi):
     got = df.select(safe_ratio("n", "d").alias("r"), positive_flag("k").alias("f")).collect()
     assert [(r.r, r.f) for r in got] == [(0.25, 1), (None, 0), (None, None)]
     assert df.select(F.col("n")).count() == 3
+
+
+@pytest.mark.parametrize("raw,kept", [("027/02/2024", False), ("001/03/2024", False),
+                                      ("1/3/2024", True), ("01/3/2024", True),
+                                      ("1/03/02024", False), ("1/3/24", False)])
+def test_day_first_dates_need_one_or_two_digit_fields(spark, ansi, raw, kept):
+    cols = ATTRIBUTES.columns
+    df = spark.createDataFrame([("C", "n", "30", "s", "o", raw)],
+                               ", ".join(f"{c} string" for c in cols))
+    assert (landing.land(df, ATTRIBUTES).count() == 1) is kept
+
+
+@pytest.mark.parametrize("raw,kept", [("2024-03-01", True), ("2024-3-01", False),
+                                      ("2024/03/01", False), (" 2024-03-01", False)])
+def test_ledger_dates_are_strict_iso(spark, ansi, raw, kept):
+    df = _ledger(spark, [_row(raw, "100", "0")])
+    assert (landing.land(df, LEDGER).count() == 1) is kept
