@@ -40,3 +40,36 @@ def test_asof_matches_brute_force_with_hot_customer(spark):
     assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
     nan_pick = got.where(F.col("loan_id") == "A").first()
     assert nan_pick.matched == D(2024, 3, 1) and nan_pick.f2 == 1.0
+
+
+def _same(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_future_clickstream_rows_change_nothing(spark, sf_small):
+    from creditmart.operators.temporal import application_clickstream
+    from creditmart.plans.mart import Mart
+    mart = Mart(spark, sf_small)
+    clicks = mart.silver_clickstream
+    # Made-up rows dated after every application, for customers that have applications.
+    future = (mart.applications.select("Customer_ID").where(F.col("Customer_ID").isNotNull())
+              .distinct().select("Customer_ID", F.lit(D(2030, 1, 1)).alias("snapshot_date"),
+                                 *[F.lit(999.0).cast("float").alias(f"fe_{i}")
+                                   for i in range(1, 21)]))
+    _same(application_clickstream(mart.applications, clicks),
+          application_clickstream(mart.applications, clicks.unionByName(future)))
+
+
+def test_profile_ignores_rows_after_the_date(spark, sf_small):
+    from creditmart.operators.profiles import customer_profile_asof
+    from creditmart.plans.mart import Mart
+    mart = Mart(spark, sf_small)
+    attrs, fins = mart.silver_attributes, mart.silver_financials
+    # Made-up later rows for existing customers.
+    later_attrs = attrs.withColumn("snapshot_date", F.lit(D(2024, 7, 1))).withColumn(
+        "Age", F.lit(99))
+    later_fins = fins.withColumn("snapshot_date", F.lit(D(2024, 7, 1))).withColumn(
+        "Annual_Income", F.lit(1.0).cast("float"))
+    _same(customer_profile_asof(attrs, fins, "2024-06-15"),
+          customer_profile_asof(attrs.unionByName(later_attrs), fins.unionByName(later_fins),
+                                "2024-06-15"))
