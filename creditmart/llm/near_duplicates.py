@@ -10,7 +10,8 @@ Documents that agree in a band of places are candidates. Candidates are checked
 on their full sets, and linked ones are joined into groups by a distributed
 union-find. Large groups cost no more than their size: identical sets are one
 candidate, members of a band are first compared with its most central document
-only, and then only those pairs that could still join two groups are checked.
+only, and then only pairs that could still join two groups and share a shingle
+rare enough are checked.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from creditmart.llm.word_hashes import hashed_words, keys, mix
-from creditmart.llm.words import int_lists, spans, sums, with_columns
+from creditmart.llm.words import int_lists, portions, spans, sums, with_columns
 from creditmart.sources.files import materialize
 
 PLACES = 127  # a prime, so that every step size visits all places
 BAND_ROWS = 5
 BANDS = PLACES // BAND_ROWS
+FILTER_BITS = 1 << 25  # 4 MB in every task
 
 
 def shingle_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +96,68 @@ def sketch(docs: DataFrame, width: int, text: str) -> DataFrame:
                         "bands array<bigint>", start)
 
 
+def shingles_of(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the rows (id, text) that have one of ``ids``, and of a
+    few others.
+
+    A filter of fixed size picks them, so that texts are not shuffled: one bit for
+    each hash of an id. With very many ids more other rows pass, never fewer.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    filled = ids.groupBy(F.floor(slot / 8).alias("byte")).agg(F.bit_or(
+        F.expr(f"shiftleft(1, CAST(pmod(xxhash64(id), {FILTER_BITS}) % 8 AS INT))")).alias("bits"))
+    found = filled.toPandas()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shipped = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def compute(batches):
+        for batch in portions(batches, "text"):
+            at = batch.column("slot").to_numpy()
+            some = batch.filter(pa.array((shipped.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            if some.num_rows:
+                values, lengths = shingle_sets(some.column("text"), width)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("id"), int_lists(values.view(np.int64), lengths)],
+                    names=["id", "shingles"])
+
+    schema = StructType([rows.schema["id"], StructField("shingles", ArrayType(LongType()))])
+    return rows.withColumn("slot", slot).mapInArrow(compute, schema)
+
+
+def rare_in_common(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with different ``root`` that may be similar enough.
+
+    Shingles are put in order of rarity. The first one that two sets have in
+    common bounds what they can share: nothing before it, in either. Only pairs
+    that still may reach ``percent`` are given, so a large group of sets that
+    differ in rare shingles gives few.
+    """
+    single = sets.select("id", F.explode("shingles").alias("shingle"))
+    common = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = single.join(common, "shingle").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    size = F.size("shingles")
+    alone = size - F.size("ordered")
+    reach = size - F.ceil(size * percent / 100) + 1 - alone
+    first = materialize(
+        sets.join(ordered, "id").where(reach > 0).select(
+            "id", "root", size.alias("size"), alone.alias("alone"),
+            F.posexplode(F.slice("ordered", F.lit(1), reach.cast("int"))).alias("at", "item"))
+        .select("id", "root", "size", (F.col("alone") + F.col("at")).alias("at"),
+                F.col("item.shingle").alias("shingle")), "rare")
+    main = first.groupBy("shingle", "root").count().groupBy("shingle").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    x = first.join(main.where("roots > 1"), "shingle").where("root <> main").alias("x")
+    y = first.alias("y")
+    share = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
+                   & ((F.col("y.root") == F.col("x.main")) | (F.col("x.id") < F.col("y.id")))
+                   & ((100 + percent) * share >= percent * (F.col("x.size") + F.col("y.size"))))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+            .distinct())
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets have that similarity at least."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a"))
@@ -162,44 +227,19 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id"
              .distinct())
     pairs = materialize(pairs, "pairs")
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        def start():
-            return lambda texts: [_signed(*shingle_sets(texts, width))]
-        chosen = rows.join(ids, "id", "left_semi")
-        return with_columns(chosen, "text", "shingles array<bigint>", start).drop("text")
-
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    links = materialize(similar(pairs, sets_of(ids), percent), "links")
+    links = materialize(similar(pairs, shingles_of(rows, ids, width), percent), "links")
     roots = groups(links)
 
-    # What is left: bands that hold several groups. A shingle that no other of
-    # their documents has can't be common to two, which bounds the similarity of
-    # most pairs below the threshold without looking at them.
-    placed = met.join(roots.withColumnRenamed("id", "head"), "head", "left").withColumn(
-        "root", F.coalesce("root", "head"))
-    placed = materialize(placed, "placed")
+    # What is left: pairs of different groups that share a band.
+    placed = materialize(met.join(roots.withColumnRenamed("id", "head"), "head", "left").select(
+        "band", "head", F.coalesce("root", "head").alias("root")), "placed")
     mixed = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("band"))
-    open_rows = placed.join(mixed, "band")
-    own = materialize(sets_of(open_rows.select(F.col("head").alias("id")).distinct()), "sets")
-    single = (own.select("id", F.explode("shingles").alias("shingle"))
-              .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("head"))
-              .where("n = 1").groupBy("head").agg(F.count("*").alias("alone")))
-    bounded = (open_rows.join(single, "head", "left")
-               .withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
-               .where(100 * F.col("common") >= percent * F.col("n_shingles")))
-    bounded = materialize(bounded.select("band", "head", "root", "n_shingles", "common"), "open")
-    main = bounded.groupBy("band", "root").count().groupBy("band").agg(
-        F.max_by("root", F.struct("count", "root")).alias("main"))
-    outside = bounded.join(main, "band").where("root <> main")
-    x, y = outside.alias("x"), bounded.alias("y")
-    most = F.least("x.common", "y.common")
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
-                   & ((F.col("y.root") == F.col("x.main")) | (F.col("x.head") < F.col("y.head")))
-                   & (100 * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles")
-                                               - most)))
-            .select(F.least("x.head", "y.head").alias("a"), F.greatest("x.head", "y.head").alias("b"))
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
+    left = placed.join(mixed, "band", "left_semi").select(
+        F.col("head").alias("id"), "root").distinct()
+    own = materialize(shingles_of(rows, left, width), "sets")
+    rest = rare_in_common(own.join(left, "id"), percent).join(pairs, ["a", "b"], "left_anti")
     more = materialize(similar(rest, own, percent), "links")
     if not more.isEmpty():
         roots = groups(links.union(more))
@@ -215,7 +255,3 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id"
                                            F.col(key).eqNullSafe(F.col("_id")), "left")
             .select(key, *others, "n_shingles", "component_id",
                     F.coalesce(F.col(key) == F.col("component_id"), F.lit(True)).alias("kept")))
-
-
-def _signed(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return int_lists(values.view(np.int64), lengths)
