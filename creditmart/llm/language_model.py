@@ -178,7 +178,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                                  len(counts))
             rest = at == len(frequent)
             return [pa.array(counts), pa.array(np.bincount(owner[seen], minlength=len(counts))),
-                    pa.array(base), pa.array(context), pa.array(inside),
+                    *(pa.array(x.astype(float)) for x in (base, context, inside)),
                     pa.array(np.bincount(owner[now == outside], minlength=len(counts))),
                     int_lists(words[rest].view(np.int64),
                               np.bincount(owner[rest], minlength=len(counts)))]
