@@ -128,8 +128,8 @@ def information_value(values: DataFrame, bins: int = 10) -> DataFrame:
                    F.count_if(F.col("label") == 1).alias("_bad")))
     totals = counts.groupBy("column_name").agg(F.sum("_good").alias("_tg"),
                                                F.sum("_bad").alias("_tb"))
-    g = F.greatest(F.coalesce(F.col("_good") / F.col("_tg"), F.lit(0.0)), F.lit(SHARE_FLOOR))
-    b = F.greatest(F.coalesce(F.col("_bad") / F.col("_tb"), F.lit(0.0)), F.lit(SHARE_FLOOR))
+    g = F.greatest(F.coalesce(F.try_divide("_good", "_tg"), F.lit(0.0)), F.lit(SHARE_FLOOR))
+    b = F.greatest(F.coalesce(F.try_divide("_bad", "_tb"), F.lit(0.0)), F.lit(SHARE_FLOOR))
     iv = (counts.join(totals, "column_name")
           .groupBy("column_name").agg(F.sum((g - b) * F.log(g / b)).alias("information_value")))
     w = Window.orderBy(F.desc("information_value"), F.asc("column_name"))

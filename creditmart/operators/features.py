@@ -10,35 +10,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from creditmart.functions.measures import positive_flag, safe_ratio
-from creditmart.operators.joins import split_hot_join
+from creditmart.operators.temporal import attach, clickstream_matches
 from creditmart.schemas import CUSTOMER_FEATURES, FEATURE_STORE_COLUMNS
 
+KEYS = ["Customer_ID", "snapshot_date"]
 ATTRIBUTE_FEATURES = ["Age"]
 FINANCIAL_FEATURES = [c for c in CUSTOMER_FEATURES if c != "Age"]
 
 
+def customer_columns(silver_attributes: DataFrame, silver_financials: DataFrame) -> DataFrame:
+    """The published columns of both customer tables, by customer and month."""
+    attrs = silver_attributes.select(*KEYS, *ATTRIBUTE_FEATURES)
+    fins = silver_financials.select(*KEYS, *FINANCIAL_FEATURES)
+    return attrs.join(fins, KEYS, "full")
+
+
+def application_features(apps: DataFrame, silver_clickstream: DataFrame,
+                         silver_attributes: DataFrame, silver_financials: DataFrame) -> DataFrame:
+    """Feature rows for each application, from the silver tables.
+
+    Everything known of a customer and month is put together first, with one row
+    for each month a customer applied in. Applications then take part in a single
+    join, which adaptive execution can split where one customer has very many.
+    """
+    customer = customer_columns(silver_attributes, silver_financials)
+    known = clickstream_matches(apps, silver_clickstream).join(customer, KEYS, "left")
+    return publish(attach(apps, known, KEYS))
+
+
 def assemble_features(app_clickstream: DataFrame, silver_attributes: DataFrame,
-                      silver_financials: DataFrame, balance_hot_keys: bool = False,
-                      **hot_key_options) -> DataFrame:
-    """Feature rows for each application.
+                      silver_financials: DataFrame) -> DataFrame:
+    """Feature rows for each application that already has its clickstream.
 
     Attributes and financials must match the application's customer and month
     exactly; there is no earlier-month fallback, every matching combination
     gives a row and a miss gives NULLs. The joins only carry the columns the
-    feature store publishes. With ``balance_hot_keys`` (for applications
-    read from a stored table), customer-months holding a large share of
-    applications are joined map-side (see :mod:`creditmart.operators.joins`);
-    otherwise adaptive execution splits skewed join partitions.
+    feature store publishes.
     """
-    keys = ["Customer_ID", "snapshot_date"]
-    attrs = silver_attributes.select(*keys, *ATTRIBUTE_FEATURES)
-    fins = silver_financials.select(*keys, *FINANCIAL_FEATURES)
-    # Both customer tables are joined at once so hot keys are found once.
-    customer = attrs.join(fins, keys, "full")
-    if balance_hot_keys:
-        joined = split_hot_join(app_clickstream, customer, keys, "left", **hot_key_options)
-    else:
-        joined = app_clickstream.join(customer, keys, "left")
+    return publish(attach(app_clickstream, customer_columns(silver_attributes, silver_financials),
+                          KEYS))
+
+
+def publish(joined: DataFrame) -> DataFrame:
+    """Feature store columns, with the derived ones."""
     derived = {
         "debt_to_income_ratio": safe_ratio("Outstanding_Debt", "Annual_Income"),
         "emi_to_income_ratio": safe_ratio("Total_EMI_per_month", "Monthly_Inhand_Salary"),

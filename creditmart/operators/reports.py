@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.measures import dpd_bucket
-from creditmart.sources.calendar import months_between_whole
+from creditmart.schemas import LEDGER
+from creditmart.sources.calendar import months_between_whole, to_date
 
 
 def columns_to_rows(agg: DataFrame, ids: Sequence[str], columns: Sequence[str],
@@ -329,16 +330,17 @@ def cure_rate_by_vintage(loan_months: DataFrame, dpd: int = 30, within: int = 3)
                           (F.col("cured_loans") / F.col("delinquent_loans")).cast("double"))
 
 
-def early_closure_by_vintage(loan_months: DataFrame) -> DataFrame:
-    """Per origination month: loans, and those closed early (prepaid): the
-    loan's latest month is before the end of its tenure and shows a zero
-    balance. The latest month comes from a per-loan max of a struct, so each
-    loan is reduced map-side."""
+def early_closure_by_vintage(loan_months: DataFrame, last_month=LEDGER.last_month) -> DataFrame:
+    """Per origination month: loans, and those closed early (prepaid): a prepaid
+    loan stops appearing, so its latest month is before the end of its tenure and
+    before the last month of the ledger. The latest month comes from a per-loan
+    max of a struct, so each loan is reduced map-side."""
     rows = loan_months.where(F.col("loan_start_date").isNotNull())
     per_loan = rows.groupBy("loan_id").agg(
         F.min(F.trunc("loan_start_date", "month")).alias("vintage"),
-        F.max(F.struct("snapshot_date", "mob", "tenure", "balance")).alias("_last"))
-    closed = (F.col("_last.mob") < F.col("_last.tenure")) & (F.col("_last.balance") == 0)
+        F.max(F.struct("snapshot_date", "mob", "tenure")).alias("_last"))
+    closed = (F.col("_last.mob") < F.col("_last.tenure")) & (
+        F.col("_last.snapshot_date") < F.lit(to_date(last_month)))
     agg = per_loan.groupBy("vintage").agg(F.count(F.lit(1)).alias("loans"),
                                           F.count_if(closed).alias("early_closed"))
     return agg.withColumn("early_closed_share",

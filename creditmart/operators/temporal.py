@@ -41,15 +41,33 @@ def applications(silver_loans: DataFrame, first=FEATURE_FIRST_MONTH,
             .select("loan_id", "Customer_ID", "snapshot_date"))
 
 
-def asof_join(requests: DataFrame, history: DataFrame, key: str, request_time: str,
-              history_time: str, payload: Sequence[str], matched_time: str) -> DataFrame:
-    """Backward, inclusive as-of join with no age limit.
+def attach(rows: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` left-joined to ``found`` on ``keys``; NULL keys match nothing.
+
+    Rows whose first key is NULL are dealt out by their content, so that they don't
+    all meet in one task. The keys are joined as one value: ``found`` may already
+    be partitioned by them, and only if both sides are shuffled for this join can
+    adaptive execution split a key with very many rows.
+    """
+    key, *others = keys
+    scattered = F.concat(F.lit("\u0000"), F.xxhash64(*rows.columns).cast("string"))
+    left = rows.withColumn("_key", F.struct(
+        F.coalesce(F.col(key).cast("string"), scattered).alias(key), *others))
+    right = found.dropna(subset=list(keys)).withColumn("_key", F.struct(
+        F.col(key).cast("string").alias(key), *others)).drop(*keys)
+    return left.join(right, "_key", "left").select(
+        *rows.columns, *[c for c in found.columns if c not in keys])
+
+
+def asof_matches(requests: DataFrame, history: DataFrame, key: str, request_time: str,
+                 history_time: str, payload: Sequence[str], matched_time: str) -> DataFrame:
+    """The match of each distinct (key, time) of ``requests``, one row each.
 
-    Every request row is kept. It receives the latest history row of the same
+    It is the latest history row of the same
     key dated on or before its own time; when several history rows share that
     date, the greatest by the payload columns in order (NULL lowest) wins,
-    and the payload always comes whole from that one row. Requests without a
-    match get NULLs.
+    and the payload always comes whole from that one row. Without a match the
+    payload is NULL. NULL keys and times have no row.
     """
     hist = (history.where(F.col(key).isNotNull() & F.col(history_time).isNotNull())
             .groupBy(F.col(key).alias("_k"), F.col(history_time).alias("_t"))
@@ -63,19 +81,34 @@ def asof_join(requests: DataFrame, history: DataFrame, key: str, request_time: s
         wanted.select("_k", "_t", F.lit(1).alias("_side"), F.lit(None).cast(match_type).alias("_m")))
     w = (Window.partitionBy("_k").orderBy("_t", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    resolved = (events.withColumn("_hit", F.last("_m", ignorenulls=True).over(w))
-                .where(F.col("_side") == 1)
-                .select(F.col("_k").alias(key), F.col("_t").alias(request_time),
-                        F.col("_hit._mt").alias(matched_time),
-                        *[F.col(f"_hit._p.{c}").alias(c) for c in payload]))
-    return requests.join(resolved, [key, request_time], "left")
+    return (events.withColumn("_hit", F.last("_m", ignorenulls=True).over(w))
+            .where(F.col("_side") == 1)
+            .select(F.col("_k").alias(key), F.col("_t").alias(request_time),
+                    F.col("_hit._mt").alias(matched_time),
+                    *[F.col(f"_hit._p.{c}").alias(c) for c in payload]))
+
+
+def asof_join(requests: DataFrame, history: DataFrame, key: str, request_time: str,
+              history_time: str, payload: Sequence[str], matched_time: str) -> DataFrame:
+    """Backward, inclusive as-of join with no age limit: every request row with
+    its match (see :func:`asof_matches`), or NULLs."""
+    matches = asof_matches(requests, history, key, request_time, history_time, payload,
+                           matched_time)
+    return attach(requests, matches, [key, request_time])
+
+
+def clickstream_matches(apps: DataFrame, silver_clickstream: DataFrame) -> DataFrame:
+    """Per customer and application month, the latest clickstream row dated on or
+    before that month."""
+    return asof_matches(apps, silver_clickstream, "Customer_ID", "snapshot_date",
+                        "snapshot_date", CLICK_FEATURES, "clickstream_snapshot_date")
 
 
 def application_clickstream(apps: DataFrame, silver_clickstream: DataFrame) -> DataFrame:
     """Each application with its customer's latest clickstream row dated on or
     before the application month."""
-    out = asof_join(apps, silver_clickstream, "Customer_ID", "snapshot_date",
-                    "snapshot_date", CLICK_FEATURES, "clickstream_snapshot_date")
+    out = attach(apps, clickstream_matches(apps, silver_clickstream),
+                 ["Customer_ID", "snapshot_date"])
     return out.select("loan_id", "Customer_ID", "snapshot_date",
                       "clickstream_snapshot_date", *CLICK_FEATURES)
 

@@ -45,6 +45,7 @@ from creditmart.sources.calendar import month_list, to_date
 from creditmart.sources.files import (
     CSV_OPTIONS,
     mark_complete,
+    mark_started,
     month_specs,
     new_lake_dir,
     read_csv_table,
@@ -183,6 +184,10 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
     mart = Mart(spark, source_dir)
     built: set[str] = set(from_lake)
     counts: dict[str, dict[str, int]] = {}
+    if run_id is not None:
+        # No table counts as complete from an earlier run while this one is under way.
+        for table in tables:
+            mark_started(spark, lake.path(table), run_id)
 
     def source(table: str, lo=first, hi=last) -> DataFrame:
         if table in built:
@@ -219,11 +224,12 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
             df = temporal.application_clickstream(apps, history)
         elif table == "label_store":
             df = loans.label_loans(source("silver_loans"), DEFAULT_DPD, DEFAULT_MOB)
-        elif table == "feature_store":
+        elif table == "feature_store" and "application_clickstream" in built:
             df = features.assemble_features(source("application_clickstream"),
                                             source("silver_attributes"),
-                                            source("silver_financials"),
-                                            balance_hot_keys="application_clickstream" in built)
+                                            source("silver_financials"))
+        elif table == "feature_store":
+            df = _in_memory(mart, table, first, last)
         elif table == "model_dataset":
             df = features.join_labels(source("feature_store", None, None),
                                       source("label_store", None, None))
@@ -291,6 +297,3 @@ def month_counts(counts: dict[str, dict[str, int]], spark: SparkSession) -> Data
             rows.append((table, month, int(n)))
     return spark.createDataFrame(rows, "table_name string, snapshot_date date, row_count bigint")
 
-
-def tables_in(names: Iterable[str]) -> list[str]:
-    return [t for t in TABLE_ORDER if t in set(names)]

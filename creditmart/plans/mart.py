@@ -75,8 +75,8 @@ class Mart:
 
     @cached_property
     def feature_store(self) -> DataFrame:
-        return features.assemble_features(self.application_clickstream,
-                                          self.silver_attributes, self.silver_financials)
+        return features.application_features(self.applications, self.silver_clickstream,
+                                             self.silver_attributes, self.silver_financials)
 
     @cached_property
     def model_dataset(self) -> DataFrame:

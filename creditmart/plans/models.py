@@ -17,8 +17,6 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     Imputer,
-    OneHotEncoder,
-    QuantileDiscretizer,
     StandardScaler,
     VectorAssembler,
 )
@@ -55,21 +53,6 @@ def _pipeline(features: Sequence[str], estimator) -> Pipeline:
     return Pipeline(stages=[imputer, assembler, scaler, estimator])
 
 
-def _binned_pipeline(features: Sequence[str], estimator, buckets: int = 10) -> Pipeline:
-    """Each feature cut at its training quantiles, with missing values in a
-    bucket of their own, then one-hot encoded: robust to outliers and able to
-    fit effects that are not monotone."""
-    raw = [f"x_{c}" for c in features]
-    binned = [f"b_{c}" for c in features]
-    onehot = [f"o_{c}" for c in features]
-    discretizer = QuantileDiscretizer(inputCols=raw, outputCols=binned, numBuckets=buckets,
-                                      handleInvalid="keep", relativeError=1e-4)
-    encoder = OneHotEncoder(inputCols=binned, outputCols=onehot, handleInvalid="keep",
-                            dropLast=True)
-    assembler = VectorAssembler(inputCols=onehot, outputCol="features")
-    return Pipeline(stages=[discretizer, encoder, assembler, estimator])
-
-
 def winsorize(train: DataFrame, frames: Sequence[DataFrame], features: Sequence[str],
               lower: float = 0.01, upper: float = 0.99) -> list[DataFrame]:
     """Clip every feature to its training ``lower``/``upper`` quantiles.
@@ -91,9 +74,17 @@ def winsorize(train: DataFrame, frames: Sequence[DataFrame], features: Sequence[
     return out
 
 
+def fitted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The model as saved and loaded again. A model fresh from training keeps a
+    summary that holds the session, which Spark can't always send to tasks."""
+    path = new_lake_dir(train.sparkSession, "model")
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 def _gbt() -> GBTClassifier:
     return GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3,
-                         stepSize=0.1, subsamplingRate=0.8, seed=SEED)
+                         stepSize=0.1, seed=SEED)
 
 
 def _logistic(reg: float) -> LogisticRegression:
@@ -103,7 +94,7 @@ def _logistic(reg: float) -> LogisticRegression:
 
 def _scoring_estimator():
     return GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=3,
-                         stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8, seed=SEED)
+                         stepSize=0.05, minInstancesPerNode=20, seed=SEED)
 
 
 def default_model_scoring(spark: SparkSession, source_dir: str,
@@ -179,7 +170,7 @@ def default_model_training_at_scale(spark: SparkSession, source_dir: str, folds:
         valid = data.where(F.col("feature_snapshot_date").between(F.lit(valid_start),
                                                                   F.lit(valid_end)))
         for name, estimator in candidates.items():
-            model = _pipeline(FEATURE_COLUMNS, estimator.copy()).fit(train)
+            model = fitted(_pipeline(FEATURE_COLUMNS, estimator.copy()), train)
             scored = model.transform(valid).select(
                 "label", vector_to_array("probability")[1].alias("score"))
             rows.append((name, i + 1, train_end, valid_start, valid_end,

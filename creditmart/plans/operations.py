@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ from creditmart.sources.calendar import month_list, month_spine, to_date
 from creditmart.sources.files import (
     is_complete,
     month_specs,
+    path_exists,
     read_csv_table,
     read_parquet_table,
     replace_partitions,
@@ -60,9 +61,11 @@ def landing_rejects(spark: SparkSession, source_dir: str,
     parts = []
     for name in SOURCES:
         path = f"{lake.root}/quarantine/{name}"
-        (mart.rejected(name).hint("rebalance", REASON).write.mode("overwrite")
+        rejected = mart.rejected(name)
+        quarantine = rejected.schema  # a clean extract leaves no files to infer it from
+        (rejected.hint("rebalance", REASON).write.mode("overwrite")
          .partitionBy(REASON).parquet(path))
-        written = spark.read.parquet(path)
+        written = spark.read.schema(quarantine).parquet(path)
         parts.append(written.groupBy(F.col(REASON).alias("reason"))
                      .agg(F.count(F.lit(1)).alias("rejected_rows"))
                      .select(F.lit(name).alias("source"), "reason", "rejected_rows"))
@@ -144,10 +147,9 @@ def model_dataset_for_definition(spark: SparkSession, source_dir: str,
     dataset = features.join_labels(mart.feature_store, labels).withColumn(
         "label_def", F.lit(label_def))
     path = f"{lake.root}/{MODEL_BY_DEFINITION_FOLDER}"
-    (dataset.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("label_def").parquet(path))
-    return (spark.read.parquet(f"{path}/label_def={label_def}")
-            .select(*[F.col(f.name).cast(f.dataType) for f in MODEL_DATASET.fields]))
+    # An empty result replaces the definition's partition as well.
+    replace_partitions(dataset, path, ["label_def"], [{"label_def": label_def}])
+    return spark.read.schema(MODEL_DATASET).parquet(f"{path}/label_def={label_def}")
 
 
 # --- backfill, refresh and restart --------------------------------------------
@@ -239,7 +241,7 @@ def resume_backfill(spark: SparkSession, source_dir: str, lake: Lake) -> DataFra
     todo = [t for t in TABLE_ORDER if t not in done]
     if todo:
         build_tables(spark, source_dir, lake, todo, from_lake=done, run_id=run_id)
-    return table_month_counts(lake)
+    return table_month_counts(lake, TABLE_ORDER)
 
 
 def replace_month(spark: SparkSession, source_dir: str, lake: Lake,
@@ -253,10 +255,38 @@ def replace_month(spark: SparkSession, source_dir: str, lake: Lake,
 
 # --- current-state upserts ----------------------------------------------------
 
-def _write_version(df: DataFrame, root: str, version: int) -> str:
-    path = f"{root}/v{version:05d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Number of the newest complete version of a current-state table, or -1."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return -1
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)
+                and path_exists(spark, f"{root}/{name}/_SUCCESS")), default=-1)
+
+
+def merge_months(spark: SparkSession, root: str, updates: Iterable[DataFrame],
+                 merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``updates`` in order into the stored table at ``root``.
+
+    Every merge writes a new version beside the one it reads, so a stop leaves
+    the last one whole. Versions written by this call and no longer needed go.
+    """
+    version = latest_version(spark, root)
+    current = spark.read.parquet(f"{root}/v{version:05d}") if version >= 0 else None
+    own = None
+    for update in updates:
+        version += 1
+        path = f"{root}/v{version:05d}"
+        merged = update if current is None else merge(current, update)
+        merged.write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
+        if own:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        own = path
+    return current
 
 
 def upsert_customer_dimension(spark: SparkSession, source_dir: str, lake: Lake,
@@ -264,24 +294,17 @@ def upsert_customer_dimension(spark: SparkSession, source_dir: str, lake: Lake,
     """Merge each month's cleaned attributes and financials, in calendar
     order, into a current-state customer table (one row per customer).
 
-    The silver tables are written to the lake once (unless already there),
-    so each month is read with partition pruning instead of a raw rescan.
-    Each merge writes a new version of the table, so lineage never grows
-    across months and an interrupted merge leaves the previous version intact.
+    The table as stored is the start, so months can be merged in separate calls.
+    The months' silver tables are written to the lake first, from the current
+    extracts, and then read month by month with partition pruning.
     """
     months = list(months or month_list(ATTRIBUTES.first_month, ATTRIBUTES.last_month))
     tables = ["silver_attributes", "silver_financials"]
-    if not all(is_complete(spark, lake.path(t)) for t in tables):
-        build_tables(spark, source_dir, lake, tables, run_id=uuid.uuid4().hex)
-    root = f"{lake.root}/current/customer_dimension"
-    current = None
-    for i, m in enumerate(months):
-        a = lake.read_months("silver_attributes", m, m)
-        f = lake.read_months("silver_financials", m, m)
-        update = profiles.customer_profile_asof(a, f, m)
-        merged = update if current is None else profiles.merge_profiles(current, update)
-        current = spark.read.parquet(_write_version(merged, root, i))
-    return current.select(*profiles.PROFILE_COLUMNS)
+    build_tables(spark, source_dir, lake, tables, first=min(months), last=max(months))
+    updates = (profiles.customer_profile_asof(*(lake.read_months(t, m, m) for t in tables), m)
+               for m in months)
+    return merge_months(spark, f"{lake.root}/current/customer_dimension", updates,
+                        profiles.merge_profiles).select(*profiles.PROFILE_COLUMNS)
 
 
 def customer_dimension_upsert(spark: SparkSession, source_dir: str,
@@ -295,16 +318,11 @@ def upsert_loan_status(spark: SparkSession, source_dir: str, lake: Lake,
     """Merge each ledger month's resolved loan months into a current-state
     loan table; a loan's row is replaced only by a later month."""
     months = list(months or month_list(LEDGER.first_month, LEDGER.last_month))
-    if not is_complete(spark, lake.path("silver_loans")):
-        build_tables(spark, source_dir, lake, ["silver_loans"], run_id=uuid.uuid4().hex)
-    root = f"{lake.root}/current/loan_status"
-    current = None
-    for i, m in enumerate(months):
-        month_rows = loans.resolve_loan_months(lake.read_months("silver_loans", m, m))
-        update = profiles.loan_status(month_rows)
-        merged = update if current is None else profiles.merge_loan_status(current, update)
-        current = spark.read.parquet(_write_version(merged, root, i))
-    return current.select(*profiles.LOAN_STATUS_COLUMNS)
+    build_tables(spark, source_dir, lake, ["silver_loans"], first=min(months), last=max(months))
+    updates = (profiles.loan_status(loans.resolve_loan_months(
+        lake.read_months("silver_loans", m, m))) for m in months)
+    return merge_months(spark, f"{lake.root}/current/loan_status", updates,
+                        profiles.merge_loan_status).select(*profiles.LOAN_STATUS_COLUMNS)
 
 
 def loan_status_upsert(spark: SparkSession, source_dir: str,

@@ -22,6 +22,7 @@ from creditmart.plans.core_sql import (
     _int,
     _label_cte,
 )
+from creditmart.schemas import LEDGER
 from creditmart.schemas import (
     CLICK_FEATURES,
     FEATURE_COLUMNS,
@@ -528,10 +529,10 @@ EARLY_CLOSURE_BY_VINTAGE_SQL = f"""WITH {LOAN_MONTHS_CTES},
 last_rows AS (
     SELECT loan_id, min(CAST(date_trunc('month', loan_start_date) AS DATE)) AS vintage,
            arg_max(mob, snapshot_date) AS mob, arg_max(tenure, snapshot_date) AS tenure,
-           arg_max(balance, snapshot_date) AS balance
+           max(snapshot_date) AS last_month
     FROM loan_months WHERE loan_start_date IS NOT NULL GROUP BY loan_id)
 SELECT vintage, count(*) AS loans,
-       count(*) FILTER (WHERE mob < tenure AND balance = 0) AS early_closed,
-       CAST(count(*) FILTER (WHERE mob < tenure AND balance = 0) AS DOUBLE) / count(*)
+       count(*) FILTER (WHERE mob < tenure AND last_month < DATE '{LEDGER.last_month}') AS early_closed,
+       CAST(count(*) FILTER (WHERE mob < tenure AND last_month < DATE '{LEDGER.last_month}') AS DOUBLE) / count(*)
            AS early_closed_share
 FROM last_rows GROUP BY vintage"""

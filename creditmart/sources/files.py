@@ -167,11 +167,24 @@ def month_specs(months: Iterable[dt.date], column: str = "snapshot_date",
 COMMIT_MARKER = "_committed"
 
 
+COMPLETE, STARTED = "complete", "started"
+
+
+def _mark(spark: SparkSession, path: str, state: str, run_id: str) -> None:
+    spark.createDataFrame([(f"{state} {run_id}",)], "state string").coalesce(1).write.mode(
+        "overwrite").text(f"{path}/{COMMIT_MARKER}")
+
+
+def mark_started(spark: SparkSession, path: str, run_id: str) -> None:
+    """Record that run ``run_id`` is about to write the table at ``path``, which
+    until it is done doesn't count as complete."""
+    _mark(spark, path, STARTED, run_id)
+
+
 def mark_complete(spark: SparkSession, path: str, run_id: str) -> None:
     """Record that every partition of the table at ``path`` was written by run
     ``run_id``. The marker is a tiny hidden dataset that readers ignore."""
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode(
-        "overwrite").text(f"{path}/{COMMIT_MARKER}")
+    _mark(spark, path, COMPLETE, run_id)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -183,8 +196,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the table at ``path`` carries a commit marker."""
-    return path_exists(spark, f"{path}/{COMMIT_MARKER}")
+    """True when the last run that wrote the table at ``path`` finished it."""
+    marker = f"{path}/{COMMIT_MARKER}"
+    if not path_exists(spark, marker):
+        return False
+    state = spark.read.text(marker).first()
+    return state is not None and state.value.startswith(COMPLETE)
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

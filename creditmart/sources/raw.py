@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.schemas import SOURCES, Source
+from creditmart.sources.files import CSV_READ_OPTIONS, EMPTY_MARKER, path_exists
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -21,27 +22,20 @@ def as_text(df: DataFrame, source: Source) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in source.columns])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task
-    slots (one small file is read by one task) across all slots, so the
-    per-row parsing after it runs in parallel. Large inputs already split
-    into many partitions and are left as they are, with no extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw extract (Parquet) as text columns, by name."""
+    """Read one raw extract as text columns, by name: ``<name>.parquet``, or
+    ``<name>.csv`` with a header where there is no Parquet."""
     source = SOURCES[name]
-    return spread(as_text(spark.read.parquet(source_path(source_dir, name)), source))
+    path = source_path(source_dir, name)
+    if path_exists(spark, path):
+        return as_text(spark.read.parquet(path), source)
+    return read_raw_csv(spark, path.removesuffix(".parquet") + ".csv", name)
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw extract delivered as CSV with a header, every column as
-    text, bound by header name. No type inference."""
-    source = SOURCES[name]
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("escape", '"').option("multiLine", True).csv(path))
-    return as_text(df, source)
+    text, bound by header name. No type inference. An empty field is NULL, a
+    quoted empty field an empty text."""
+    df = as_text(spark.read.options(**CSV_READ_OPTIONS).csv(path), SOURCES[name])
+    return df.select(*[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c)
+                       for c in df.columns])

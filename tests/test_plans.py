@@ -56,15 +56,6 @@ def test_top_customers_limit_per_month_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark):
-    from creditmart.sources.raw import spread
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == slots
-    many = spark.range(100).repartition(slots + 3)
-    assert spread(many).rdd.getNumPartitions() == slots + 3
-
-
 def test_materialize_reads_back_the_same_rows(spark):
     from creditmart.sources.files import materialize
     df = spark.range(50).selectExpr("id", "id * 2 AS twice")
