@@ -38,7 +38,17 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, count)
 
     def since(self, known: int) -> list:
-        return list(islice(self, known, None))
+        """What was added after the first ``known`` words, in order."""
+        return list(islice(reversed(self), len(self) - known))[::-1]
+
+
+def grown(array: np.ndarray, size: int) -> np.ndarray:
+    """``array`` with room for ``size`` items, doubled if it has to move."""
+    if size <= len(array):
+        return array
+    larger = np.empty(2 * size, array.dtype)
+    larger[:len(array)] = array
+    return larger
 
 
 class Ragged:
@@ -46,19 +56,19 @@ class Ragged:
 
     def __init__(self, dtype=np.int32):
         self.flat = np.empty(1024, dtype)
-        self.starts = np.zeros(1, np.int64)
+        self.starts = np.zeros(1024, np.int64)
+        self.size = 0
 
     def __len__(self) -> int:
-        return len(self.starts) - 1
+        return self.size
 
     def extend(self, flat: np.ndarray, lengths: np.ndarray) -> None:
-        used = self.starts[-1]
-        if used + len(flat) > len(self.flat):
-            grown = np.empty(2 * (used + len(flat)), self.flat.dtype)
-            grown[:used] = self.flat[:used]
-            self.flat = grown
+        used, size = self.starts[self.size], self.size + len(lengths)
+        self.flat = grown(self.flat, used + len(flat))
+        self.starts = grown(self.starts, size + 1)
         self.flat[used:used + len(flat)] = flat
-        self.starts = np.concatenate([self.starts, used + np.cumsum(lengths)])
+        self.starts[self.size + 1:size + 1] = used + np.cumsum(lengths)
+        self.size = size
 
     def lengths(self, rows: np.ndarray) -> np.ndarray:
         return self.starts[rows + 1] - self.starts[rows]
