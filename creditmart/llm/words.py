@@ -24,7 +24,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # Distinct words a task remembers before it starts afresh; bounds its memory.
-MEMORY_WORDS = 200_000
+MEMORY_WORDS = 300_000
 
 
 class WordNumbers(dict):
