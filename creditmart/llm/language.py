@@ -22,6 +22,7 @@ from creditmart.llm.words import MEMORY_WORDS, WordNumbers, with_columns
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST_PIECE = 12
 LONGEST_WORD = 32  # bytes; longer words are scored in parts of this length
+AT_ONCE = 10_000  # words worked on together; bounds a task's memory
 UNKNOWN = "und"
 
 
@@ -37,15 +38,18 @@ class Lattice:
     """All ways to cut words into pieces, as edges between byte positions."""
 
     def __init__(self, words: list[bytes], pieces: dict[bytes, int]):
-        edges, counts, known = [], [], pieces.get
-        for word in words:
+        tables, edges, counts, known = [], [], [], pieces.get
+        for number, word in enumerate(words, 1):
             size = len(word)
             found = [(at, end, piece) for at in range(size)
                      for end in range(at + 1, min(size, at + LONGEST_PIECE) + 1)
                      if (piece := known(word[at:end])) is not None]
             edges += found
             counts.append(len(found))
-        table = np.array(edges, np.int64).reshape(-1, 3)
+            if number % AT_ONCE == 0 or number == len(words):
+                tables.append(np.array(edges, np.int32).reshape(-1, 3))
+                edges = []
+        table = np.concatenate([np.zeros((0, 3), np.int32), *tables])
         self.start, self.end, self.piece = table.T
         self.word = np.repeat(np.arange(len(words)), counts)
         self.sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -131,8 +135,9 @@ class Model:
     def _learn(self) -> None:
         new = [_parts(w) for w in self.words.since(len(self.scores))]
         parts = list(chain.from_iterable(new))
-        logs = np.log(Lattice(parts, self.pieces).word_probabilities(self.probability)) \
-            if parts else np.zeros((0, len(self.languages)))
+        logs = np.concatenate([np.zeros((0, len(self.languages)))] + [
+            np.log(Lattice(parts[i:i + AT_ONCE], self.pieces).word_probabilities(self.probability))
+            for i in range(0, len(parts), AT_ONCE)])
         owner = np.repeat(np.arange(len(new)), [len(p) for p in new])
         scores = np.stack([np.bincount(owner, column, len(new)) for column in logs.T], axis=1)
         self.scores = np.concatenate([self.scores, scores])
