@@ -9,9 +9,11 @@ and accepts rows for any month in any order. Run with ``available_now``
 same query runs continuously with a processing-time trigger.
 
 Row-local jobs (landing, typing, labels) append through Spark's file sink,
-which commits each micro-batch exactly once. Jobs whose result depends on
-other rows keep their source rows in bucketed state tables and, per
-micro-batch, recompute only the result buckets the new rows can change.
+which commits each micro-batch exactly once. Tables of the newest row of a key
+are stateful aggregations that append the keys each micro-batch changed. Jobs
+that join sources keep the rows of each and recompute only the applications
+that new rows can change. State has one row for each key of the result; for very
+many keys, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from creditmart.operators import cleaning, features, landing, loans, reports, temporal
 from creditmart.operators.profiles import latest_clickstream
@@ -42,14 +43,8 @@ from creditmart.schemas import (
     simple_schema,
 )
 from creditmart.sources.calendar import to_date
-from creditmart.sources.files import CSV_OPTIONS, read_csv_table, read_parquet_table
-from creditmart.streaming.state import (
-    BUCKET,
-    BatchStore,
-    BucketedTable,
-    bucket_of,
-    touched_buckets,
-)
+from creditmart.sources.files import CSV_OPTIONS, materialize, read_csv_table, read_parquet_table
+from creditmart.streaming.state import BatchTable
 
 
 def raw_stream(spark: SparkSession, source_dir: str, name: str,
@@ -139,62 +134,44 @@ def stream_latest_clickstream(spark: SparkSession, source_dir: str, lake_dir: st
     """Keep each customer's newest clickstream row; a late row for an older
     month never replaces a newer one."""
     lake = _lake(spark, lake_dir, "stream-latest")
-    table = BucketedTable(spark, f"{lake.root}/current/latest_clickstream", SILVER_CLICKSTREAM,
-                          "Customer_ID")
+    table = BatchTable(spark, f"{lake.root}/current/latest_clickstream", SILVER_CLICKSTREAM,
+                       ["Customer_ID"])
     clicks = cleaning.type_clickstream(
         landing.land(raw_stream(spark, source_dir, CLICKSTREAM.name), CLICKSTREAM))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = latest_clickstream(batch).withColumn(BUCKET, bucket_of(F.col("Customer_ID")))
-        buckets = touched_buckets(best)
-        if not buckets:
-            return
-        current = table.read(buckets).drop(BUCKET)
-        merged = latest_clickstream(current.unionByName(best.drop(BUCKET)))
-        table.replace(merged, buckets, batch_id)
-
-    _finish(_start(clicks, f"{lake.root}/_checkpoints/latest_clickstream", available_now,
-                   foreach_batch=upsert))
-    return table.rows().select(*SILVER_CLICKSTREAM.fieldNames())
+    _finish(_start(latest_clickstream(clicks), f"{lake.root}/_checkpoints/latest_clickstream",
+                   available_now, output_mode="update", foreach_batch=table.append))
+    return table.rows()
 
 
 def stream_portfolio_summary(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
                              available_now: bool = True) -> DataFrame:
     """Monthly portfolio totals, revised whenever late or restated rows for a
-    month arrive. Resolved loan months are kept per month bucket; each batch
-    re-resolves and re-summarises only the months it touched."""
+    month arrive. Each batch stores the loan months it changed and summarises
+    only the months they belong to."""
     lake = _lake(spark, lake_dir, "stream-portfolio")
-    silver_schema = TABLES["silver_loans"].schema
-    loan_months = BucketedTable(spark, f"{lake.root}/current/loan_months", silver_schema,
-                                "snapshot_date")
-    summary_schema = simple_schema(
+    loan_months = BatchTable(spark, f"{lake.root}/current/loan_months",
+                             TABLES["silver_loans"].schema, ["loan_id", "snapshot_date"])
+    summary = BatchTable(spark, f"{lake.root}/current/portfolio_summary", simple_schema(
         "snapshot_date date, active_loans bigint, customers bigint, total_balance double, "
-        "total_overdue double, loans_in_arrears bigint, new_loans bigint")
-    summary = BucketedTable(spark, f"{lake.root}/current/portfolio_summary", summary_schema,
-                            "snapshot_date")
+        "total_overdue double, loans_in_arrears bigint, new_loans bigint"), ["snapshot_date"])
     silver = cleaning.type_loans(landing.land(raw_stream(spark, source_dir, LEDGER.name), LEDGER))
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("loan_id").isNotNull()).withColumn(
-            BUCKET, bucket_of(F.col("snapshot_date")))
-        buckets = touched_buckets(rows)
-        if not buckets:
-            return
-        current = loan_months.read(buckets).drop(BUCKET)
-        merged = loans.resolve_loan_months(current.unionByName(rows.drop(BUCKET)))
-        loan_months.replace(merged, buckets, batch_id)
-        totals = reports.portfolio_monthly_summary(loan_months.read(buckets).drop(BUCKET))
-        summary.replace(totals, buckets, batch_id)
-
-    _finish(_start(silver, f"{lake.root}/_checkpoints/portfolio_summary", available_now,
-                   foreach_batch=revise))
-    return summary.rows().select(*summary_schema.fieldNames())
+    def revise(changed: DataFrame, batch_id: int) -> None:
+        loan_months.append(changed, batch_id)
+        # At most the months of the calendar.
+        months = [row[0] for row in
+                  loan_months.added(batch_id).select("snapshot_date").distinct().collect()]
+        summary.append(reports.portfolio_monthly_summary(
+            loan_months.rows().where(F.col("snapshot_date").isin(months))), batch_id)
+
+    _finish(_start(loans.resolve_loan_months(silver), f"{lake.root}/_checkpoints/portfolio_summary",
+                   available_now, output_mode="update", foreach_batch=revise))
+    return summary.rows()
 
 
 # --- multi-source point-in-time streams -------------------------------------------
 
 APP_ROWS = simple_schema("loan_id string, Customer_ID string, snapshot_date date, mob int")
-CUSTOMER_LOANS = simple_schema("Customer_ID string, loan_bucket int")
 ATTRIBUTE_ROWS = simple_schema("Customer_ID string, snapshot_date date, Age int")
 _FIN_TYPES = {f.name: f.dataType.simpleString()
               for f in TABLES["silver_financials"].schema.fields}
@@ -226,71 +203,46 @@ def _events(spark: SparkSession, source_dir: str, names: list[str]) -> DataFrame
     return out
 
 
-class _PointInTimeState:
-    """Source rows kept for recomputing application-time results."""
+ROW_SCHEMAS = {LEDGER.name: APP_ROWS, CLICKSTREAM.name: SILVER_CLICKSTREAM,
+               ATTRIBUTES.name: ATTRIBUTE_ROWS, FINANCIALS.name: FINANCIAL_ROWS}
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.apps = BatchStore(spark, f"{root}/state/applications", APP_ROWS, "loan_id")
-        self.clicks = BatchStore(spark, f"{root}/state/clickstream", SILVER_CLICKSTREAM,
-                                 "Customer_ID")
-        self.attrs = BatchStore(spark, f"{root}/state/attributes", ATTRIBUTE_ROWS, "Customer_ID")
-        self.fins = BatchStore(spark, f"{root}/state/financials", FINANCIAL_ROWS, "Customer_ID")
-        # Which loan buckets hold each customer's applications, kept by
-        # customer bucket so a late customer row finds its loans by pruning.
-        self.index = BatchStore(spark, f"{root}/state/customer_loans", CUSTOMER_LOANS,
-                                "Customer_ID")
 
-    def store(self, batch: DataFrame, batch_id: int, name: str, store: BatchStore):
-        if name not in batch.columns:
-            return None
-        rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-        return store.append(rows, batch_id)
+def _affected_applications(applied: BatchTable, others: list[BatchTable],
+                           batch_id: int) -> DataFrame:
+    """Applications that rows of this batch can change: those with new ledger
+    rows, and those of customers with new rows in another source."""
+    keys = ["loan_id", "snapshot_date"]
+    changed = applied.added(batch_id).select(*keys)
+    for other in others:
+        customers = other.added(batch_id).select("Customer_ID").distinct()
+        changed = changed.unionByName(
+            applied.rows().join(customers, "Customer_ID", "left_semi").select(*keys))
+    changed = changed.distinct().toDF("_loan", "_month")
+    rows = applied.rows().join(changed, F.col("loan_id").eqNullSafe(F.col("_loan"))
+                               & (F.col("snapshot_date") == F.col("_month")), "left_semi")
+    return temporal.applications(rows, FEATURE_FIRST_MONTH, FEATURE_LAST_MONTH)
 
 
 def _point_in_time_stream(spark: SparkSession, source_dir: str, lake: Lake, name: str,
-                          sources: list[str], result_schema: StructType,
-                          compute: Callable[[_PointInTimeState, DataFrame, list[int]], DataFrame],
-                          available_now: bool) -> BucketedTable:
-    state = _PointInTimeState(spark, f"{lake.root}/{name}")
-    result = BucketedTable(spark, f"{lake.root}/current/{name}", result_schema, "loan_id")
-    stores = {LEDGER.name: state.apps, CLICKSTREAM.name: state.clicks,
-              ATTRIBUTES.name: state.attrs, FINANCIALS.name: state.fins}
+                          sources: list[str], result: BatchTable,
+                          compute: Callable[..., DataFrame], available_now: bool) -> DataFrame:
+    """Keep ``result`` at what ``compute`` gives for the applications and the rows
+    of the other ``sources``, in that order."""
+    stores = [BatchTable(spark, f"{lake.root}/{name}/state/{source}", ROW_SCHEMAS[source])
+              for source in sources]
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new = {n: state.store(batch, batch_id, n, stores[n]) for n in sources}
-        loan_buckets: set[int] = set()
-        if new.get(LEDGER.name) is not None:
-            apps = new[LEDGER.name].where(F.col("Customer_ID").isNotNull())
-            state.index.append(apps.select("Customer_ID", F.col(BUCKET).alias("loan_bucket"))
-                               .distinct(), batch_id)
-            loan_buckets |= set(touched_buckets(new[LEDGER.name]))
-        changed = [new[n].select("Customer_ID", BUCKET) for n in sources
-                   if n != LEDGER.name and new.get(n) is not None]
-        if changed:
-            customers = changed[0]
-            for c in changed[1:]:
-                customers = customers.unionByName(c)
-            customers = customers.distinct()
-            affected = (state.index.read(touched_buckets(customers))
-                        .join(customers.select("Customer_ID"), "Customer_ID", "left_semi")
-                        .select(F.col("loan_bucket").alias(BUCKET)))
-            loan_buckets |= set(touched_buckets(affected))
-        if not loan_buckets:
-            return
-        buckets = sorted(loan_buckets)
-        apps = temporal.applications(state.apps.read(buckets).drop(BUCKET),
-                                     FEATURE_FIRST_MONTH, FEATURE_LAST_MONTH)
-        customer_buckets = touched_buckets(apps.select(bucket_of(F.col("Customer_ID"))
-                                                       .alias(BUCKET)))
-        result.replace(compute(state, apps, customer_buckets), buckets, batch_id)
+        for source, store in zip(sources, stores, strict=True):
+            store.append(batch.where(F.col(source).isNotNull()).select(f"{source}.*"), batch_id)
+        applied, *others = stores
+        apps = materialize(_affected_applications(applied, others, batch_id), "affected")
+        customers = apps.select("Customer_ID").distinct()
+        known = [other.rows().join(customers, "Customer_ID", "left_semi") for other in others]
+        result.append(compute(apps, *known), batch_id)
 
     _finish(_start(_events(spark, source_dir, sources), f"{lake.root}/_checkpoints/{name}",
                    available_now, foreach_batch=revise))
-    return result
-
-
-def _app_clickstream(state: _PointInTimeState, apps: DataFrame, buckets: list[int]) -> DataFrame:
-    return temporal.application_clickstream(apps, state.clicks.read(buckets).drop(BUCKET))
+    return result.rows()
 
 
 def stream_application_clickstream(spark: SparkSession, source_dir: str,
@@ -300,16 +252,11 @@ def stream_application_clickstream(spark: SparkSession, source_dir: str,
     revised when a better (later, still not after the application) row
     arrives late."""
     lake = _lake(spark, lake_dir, "stream-asof")
-    result = _point_in_time_stream(spark, source_dir, lake, "application_clickstream",
-                                   [LEDGER.name, CLICKSTREAM.name], APPLICATION_CLICKSTREAM,
-                                   _app_clickstream, available_now)
-    return result.rows().select(*APPLICATION_CLICKSTREAM.fieldNames())
-
-
-def _feature_rows(state: _PointInTimeState, apps: DataFrame, buckets: list[int]) -> DataFrame:
-    app_click = _app_clickstream(state, apps, buckets)
-    return features.assemble_features(app_click, state.attrs.read(buckets).drop(BUCKET),
-                                      state.fins.read(buckets).drop(BUCKET))
+    result = BatchTable(spark, f"{lake.root}/current/application_clickstream",
+                        APPLICATION_CLICKSTREAM, ["loan_id", "snapshot_date"])
+    return _point_in_time_stream(spark, source_dir, lake, "application_clickstream",
+                                 [LEDGER.name, CLICKSTREAM.name], result,
+                                 temporal.application_clickstream, available_now)
 
 
 def stream_feature_store(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
@@ -317,14 +264,12 @@ def stream_feature_store(spark: SparkSession, source_dir: str, lake_dir: str | N
     """Assemble feature rows as applications, attributes, financials and
     clickstream arrive, revising rows a late source row changes."""
     lake = _lake(spark, lake_dir, "stream-features")
-    result = _point_in_time_stream(
+    result = BatchTable(spark, f"{lake.root}/current/feature_store", FEATURE_STORE,
+                        ["loan_id", "feature_snapshot_date"])
+    return _point_in_time_stream(
         spark, source_dir, lake, "feature_store",
-        [LEDGER.name, CLICKSTREAM.name, ATTRIBUTES.name, FINANCIALS.name], FEATURE_STORE,
-        _feature_rows, available_now)
-    return result.rows().select(*FEATURE_STORE.fieldNames())
-
-
-
+        [LEDGER.name, CLICKSTREAM.name, ATTRIBUTES.name, FINANCIALS.name], result,
+        features.application_features, available_now)
 
 
 def stream_loan_status(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
@@ -339,7 +284,7 @@ def stream_loan_status(spark: SparkSession, source_dir: str, lake_dir: str | Non
     """
     lake = _lake(spark, lake_dir, "stream-loan-status")
     silver_schema = TABLES["silver_loans"].schema
-    table = BucketedTable(spark, f"{lake.root}/current/loan_status", silver_schema, "loan_id")
+    table = BatchTable(spark, f"{lake.root}/current/loan_status", silver_schema, ["loan_id"])
     order = ["snapshot_date", "dpd", "overdue_amt", "paid_amt", "balance", "Customer_ID"]
     rest = [c for c in silver_schema.fieldNames() if c not in order and c != "loan_id"]
     silver = cleaning.type_loans(landing.land(raw_stream(spark, source_dir, LEDGER.name), LEDGER))
@@ -348,15 +293,7 @@ def stream_loan_status(spark: SparkSession, source_dir: str, lake_dir: str | Non
         best = rows.groupBy("loan_id").agg(F.max(F.struct(*order, *rest)).alias("_b"))
         return best.select("loan_id", *[F.col(f"_b.{c}").alias(c) for c in order + rest])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = latest(batch.where(F.col("loan_id").isNotNull())).withColumn(
-            BUCKET, bucket_of(F.col("loan_id")))
-        buckets = touched_buckets(rows)
-        if not buckets:
-            return
-        current = table.read(buckets).drop(BUCKET)
-        table.replace(latest(current.unionByName(rows.drop(BUCKET))), buckets, batch_id)
-
-    _finish(_start(silver, f"{lake.root}/_checkpoints/loan_status", available_now,
-                   foreach_batch=upsert))
+    _finish(_start(latest(silver.where(F.col("loan_id").isNotNull())),
+                   f"{lake.root}/_checkpoints/loan_status", available_now,
+                   output_mode="update", foreach_batch=table.append))
     return table.rows().select("loan_id", "snapshot_date", "mob", "balance", "overdue_amt", "dpd")

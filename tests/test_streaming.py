@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditmart.plans import core_sql, reports_sql
+from creditmart.schemas import simple_schema
 from creditmart.sources.raw import read_raw
-from creditmart.streaming import jobs
+from creditmart.streaming import jobs, state
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -58,3 +59,43 @@ def test_restart_resumes_without_repeats(spark, sf_small, tmp_path):
     first = jobs.stream_silver_loans(spark, sf_small, lake).count()
     again = jobs.stream_silver_loans(spark, sf_small, lake).count()
     assert first == again
+
+
+SOURCES = ["loan_ledger", "clickstream_features", "customer_attributes", "customer_financials"]
+
+
+@pytest.mark.parametrize("first", SOURCES)
+def test_sources_arrive_one_after_the_other(spark, sf_small, tmp_path, first):
+    """Each source in turn comes first, and the stream restarts for each arrival."""
+    folder, lake = tmp_path / "arrivals", str(tmp_path / "lake")
+    folder.mkdir()
+    for name in [first, *[s for s in SOURCES if s != first]]:
+        (folder / f"{name}.parquet").symlink_to(f"{sf_small}/{name}.parquet")
+        found = jobs.stream_feature_store(spark, str(folder), lake)
+    assert_same_rows(found, core_sql.FEATURE_STORE_SQL, sf_small)
+
+
+def test_batch_leaves_other_customers_alone(spark, sf_small, tmp_path):
+    folder, lake = tmp_path / "arrivals", str(tmp_path / "lake")
+    clicks = read_raw(spark, sf_small, "clickstream_features")
+    one = clicks.where("Customer_ID LIKE 'CUS_%'").agg(F.min("Customer_ID")).first()[0]
+    read_raw(spark, sf_small, "loan_ledger").write.parquet(str(folder / "loan_ledger.parquet"))
+    mine = F.col("Customer_ID").eqNullSafe(one)
+    clicks.where(~mine).write.parquet(str(folder / "clickstream_features-0.parquet"))
+    jobs.stream_application_clickstream(spark, str(folder), lake)
+    clicks.where(mine).write.parquet(str(folder / "clickstream_features-1.parquet"))
+    found = jobs.stream_application_clickstream(spark, str(folder), lake)
+    assert_same_rows(found, core_sql.APPLICATION_CLICKSTREAM_SQL, sf_small)
+    written = spark.read.parquet(f"{lake}/current/application_clickstream/era=0/batch_id=1")
+    assert {row[0] for row in written.select("Customer_ID").collect()} <= {one}
+
+
+def test_folded_table_keeps_the_newest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FOLD_EVERY", 2)
+    schema = simple_schema("k string, v int")
+    table = state.BatchTable(spark, str(tmp_path / "t"), schema, ["k"])
+    for batch, rows in enumerate([[("a", 0), (None, 0)], [("b", 1)], [("a", 2)], [], [("b", 4)]]):
+        for _ in range(2):  # a replayed batch changes nothing
+            table.append(spark.createDataFrame(rows, schema), batch)
+    again = state.BatchTable(spark, str(tmp_path / "t"), schema, ["k"])
+    assert {tuple(r) for r in again.rows().collect()} == {("a", 2), ("b", 4), (None, 0)}
