@@ -60,11 +60,13 @@ def resolve_loan_months(silver_loans: DataFrame) -> DataFrame:
     """Exactly one row per loan and month.
 
     Repeated and restated rows collapse to the one with the highest dpd,
-    then overdue amount, paid amount, balance and Customer_ID (NULL lowest).
+    then overdue amount, paid amount, balance, Customer_ID, amount due, loan
+    amount and month on book (NULL lowest).
     Rows still tied are identical, so the result does not depend on row
     order.
     """
-    rank_cols = ["dpd", "overdue_amt", "paid_amt", "balance", "Customer_ID"]
+    rank_cols = ["dpd", "overdue_amt", "paid_amt", "balance", "Customer_ID", "due_amt", "loan_amt",
+                 "mob"]
     rest = [c for c in SILVER_LOANS.fieldNames()
             if c not in rank_cols and c not in ("loan_id", "snapshot_date")]
     best = (silver_loans.where(F.col("loan_id").isNotNull())

@@ -40,8 +40,8 @@ def _missing(c: str) -> str:
 
 
 _LM_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "dpd", "overdue_amt", "paid_amt", "balance", "Customer_ID", "loan_start_date", "tenure",
-    "installment_num", "loan_amt", "due_amt", "mob", "installments_missed", "first_missed_date"))
+    "dpd", "overdue_amt", "paid_amt", "balance", "Customer_ID", "due_amt", "loan_amt", "mob",
+    "loan_start_date", "tenure", "installment_num", "installments_missed", "first_missed_date"))
 
 LOAN_MONTHS_CTES = f"""{SILVER_LOANS_CTES},
 loan_months AS (
