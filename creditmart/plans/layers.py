@@ -12,8 +12,8 @@ once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from creditmart.operators import cleaning, features, loans, temporal
 from creditmart.plans.mart import Mart
 from creditmart.schemas import (
     APPLICATION_CLICKSTREAM,
+    APPLICATIONS,
     ATTRIBUTES,
     CLICKSTREAM,
     DEFAULT_DPD,
@@ -119,14 +120,32 @@ TABLES: dict[str, TableSpec] = {
 TABLE_ORDER = list(TABLES)
 SOURCE_OF_BRONZE = {"bronze_loans": LEDGER, "bronze_attributes": ATTRIBUTES,
                     "bronze_financials": FINANCIALS, "bronze_clickstream": CLICKSTREAM}
+# Tables that cover the months of each source, and those that cover the applications'.
+TABLES_OF_CALENDAR = {
+    LEDGER.name: ["bronze_loans", "silver_loans", "label_store"],
+    ATTRIBUTES.name: ["bronze_attributes", "silver_attributes"],
+    FINANCIALS.name: ["bronze_financials", "silver_financials"],
+    CLICKSTREAM.name: ["bronze_clickstream", "silver_clickstream"],
+    APPLICATIONS: ["application_clickstream", "feature_store"],
+}
 
 
 class Lake:
-    """A folder holding the layered tables."""
+    """A folder holding the layered tables.
+
+    ``last_months`` sets the last month of a source, by its name, or of
+    ``applications``, where it is not the usual one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 last_months: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.last_months = dict(last_months or {})
+        self.tables = TABLES | {
+            table: replace(TABLES[table], last_month=self.last_months[calendar])
+            for calendar, tables in TABLES_OF_CALENDAR.items() if calendar in self.last_months
+            for table in tables}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "lake") -> Lake:
@@ -154,7 +173,7 @@ class Lake:
 
     def write(self, table: str, df: DataFrame, first=None, last=None) -> dict[str, int]:
         """Replace the processed months of ``table`` with ``df``."""
-        spec = TABLES[table]
+        spec = self.tables[table]
         if spec.month_column is None:
             replace_table(df.select(*spec.schema.fieldNames()), self.path(table))
             return {}
@@ -168,7 +187,8 @@ class Lake:
 def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
                  tables: Sequence[str] = TABLE_ORDER, first=None, last=None,
                  clickstream_from_lake: bool = False, from_lake: Iterable[str] = (),
-                 run_id: str | None = None) -> dict[str, dict[str, int]]:
+                 run_id: str | None = None,
+                 write: Callable[..., dict[str, int]] | None = None) -> dict[str, dict[str, int]]:
     """Build ``tables`` for the months ``[first, last]`` (default: every
     table's whole calendar), each from the files of the layer below when that
     layer is part of the same run, else straight from the raw extracts.
@@ -180,8 +200,10 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
     rebuilt from the complete feature and label stores. Tables named in
     ``from_lake`` are read from the lake even when not built in this run.
     When ``run_id`` is given, each finished table gets a commit marker.
+    ``write`` stores a table in place of ``lake.write``, with the same arguments.
     """
-    mart = Mart(spark, source_dir)
+    mart = Mart(spark, source_dir, lake.last_months)
+    write = write or lake.write
     built: set[str] = set(from_lake)
     counts: dict[str, dict[str, int]] = {}
     if run_id is not None:
@@ -198,7 +220,7 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
         spec = TABLES[table]
         lo, hi = first, last
         if table in SOURCE_OF_BRONZE:
-            src = SOURCE_OF_BRONZE[table]
+            src = mart.sources[SOURCE_OF_BRONZE[table].name]
             df = mart.landed(src.name, _clip(first, src.first_month, max),
                              _clip(last, src.last_month, min))
         elif table == "silver_loans":
@@ -212,7 +234,7 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
         elif table == "application_clickstream":
             apps = temporal.applications(source("silver_loans"),
                                          _clip(first, FEATURE_FIRST_MONTH, max),
-                                         _clip(last, FEATURE_LAST_MONTH, min))
+                                         _clip(last, mart.last_application, min))
             if clickstream_from_lake:
                 history = lake.read_months("silver_clickstream", None, last)
             else:
@@ -236,7 +258,7 @@ def build_tables(spark: SparkSession, source_dir: str, lake: Lake,
             lo = hi = None
         else:
             raise KeyError(table)
-        counts[table] = lake.write(table, df, lo, hi)
+        counts[table] = write(table, df, lo, hi)
         if spec.month_column is None:
             counts[table] = {"": lake.read(table).count()}
         if run_id is not None:
@@ -252,7 +274,7 @@ def _clip(value, bound, pick):
 def _in_memory(mart: Mart, table: str, first=None, last=None) -> DataFrame:
     """A table computed from the raw extracts, limited to ``[first, last]``."""
     if table in SOURCE_OF_BRONZE:
-        src = SOURCE_OF_BRONZE[table]
+        src = mart.sources[SOURCE_OF_BRONZE[table].name]
         return mart.landed(src.name, _clip(first, src.first_month, max),
                            _clip(last, src.last_month, min))
     df = {

@@ -10,12 +10,15 @@ down. The same operators also run layer by layer over written files
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmart.operators import cleaning, features, landing, loans, temporal
 from creditmart.schemas import (
+    APPLICATIONS,
     ATTRIBUTES,
     CLICKSTREAM,
     DEFAULT_DPD,
@@ -30,21 +33,30 @@ from creditmart.sources.raw import read_raw
 
 
 class Mart:
-    """All tables derived from one folder of raw extracts."""
+    """All tables derived from one folder of raw extracts.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``last_months`` sets the last month of a source, by its name, or of
+    ``applications``, where it is not the usual one.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 last_months: Mapping[str, str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        last = last_months or {}
+        self.sources = {name: replace(source, last_month=last.get(name, source.last_month))
+                        for name, source in SOURCES.items()}
+        self.last_application = last.get(APPLICATIONS, FEATURE_LAST_MONTH)
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
 
     def landed(self, name: str, first: str | dt.date | None = None,
                last: str | dt.date | None = None) -> DataFrame:
-        return landing.land(self.raw(name), SOURCES[name], first, last)
+        return landing.land(self.raw(name), self.sources[name], first, last)
 
     def rejected(self, name: str) -> DataFrame:
-        return landing.rejected_rows(self.raw(name), SOURCES[name])
+        return landing.rejected_rows(self.raw(name), self.sources[name])
 
     @cached_property
     def silver_loans(self) -> DataFrame:
@@ -64,7 +76,8 @@ class Mart:
 
     @cached_property
     def applications(self) -> DataFrame:
-        return temporal.applications(self.silver_loans, FEATURE_FIRST_MONTH, FEATURE_LAST_MONTH)
+        return temporal.applications(self.silver_loans, FEATURE_FIRST_MONTH,
+                                     self.last_application)
 
     @cached_property
     def application_clickstream(self) -> DataFrame:

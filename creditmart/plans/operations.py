@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from creditmart.operators.landing import REASON
 from creditmart.plans.layers import (
     TABLE_ORDER,
     TABLES,
+    TABLES_OF_CALENDAR,
     Lake,
     build_tables,
     month_counts,
@@ -28,7 +29,9 @@ from creditmart.plans.layers import (
 from creditmart.plans.mart import Mart
 from creditmart.plans.reports import STORE_DEFINITIONS
 from creditmart.schemas import (
+    APPLICATIONS,
     ATTRIBUTES,
+    CLICKSTREAM,
     LABEL_STORE,
     LEDGER,
     MODEL_DATASET,
@@ -38,6 +41,7 @@ from creditmart.schemas import (
 from creditmart.sources.calendar import month_list, month_spine, to_date
 from creditmart.sources.files import (
     is_complete,
+    materialize,
     month_specs,
     path_exists,
     read_csv_table,
@@ -174,7 +178,7 @@ def table_month_counts(lake: Lake, tables: Sequence[str] = TABLE_ORDER) -> DataF
     spark = lake.spark
     parts = []
     for table in tables:
-        spec = TABLES[table]
+        spec = lake.tables[table]
         df = lake.read(table)
         if spec.month_column is None:
             parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -253,6 +257,77 @@ def replace_month(spark: SparkSession, source_dir: str, lake: Lake,
     return lake.read_months("silver_loans", m, m)
 
 
+# --- longer calendars -------------------------------------------------------------
+
+def _write_changed(lake: Lake, changes: list[tuple]) -> Callable[..., dict[str, int]]:
+    """A way to store tables that replaces only months whose rows differ from the
+    stored ones, and adds (table, month, rows before, rows after) to ``changes``."""
+    def write(table: str, df: DataFrame, first=None, last=None) -> dict[str, int]:
+        spec = lake.tables[table]
+        fresh = materialize(df.select(*spec.schema.fieldNames()), table)
+        stored = lake.read_months(table, first, last)
+        month = F.col(spec.month_column) if spec.month_column else F.lit(None).cast("date")
+        differ = fresh.exceptAll(stored).union(stored.exceptAll(fresh)).select(
+            month.alias("month")).distinct()
+        sides = fresh.select(month.alias("month"), F.lit(1).alias("new")).union(
+            stored.select(month.alias("month"), F.lit(0).alias("new")))
+        # One row for each month of the calendar at most.
+        found = sides.groupBy("month").agg(
+            F.count_if(F.col("new") == 0).alias("before"), F.sum("new").alias("after")).join(
+            differ.withColumnRenamed("month", "changed"),
+            F.col("month").eqNullSafe(F.col("changed")), "left_semi").collect()
+        changes.extend((table, row.month, row.before, row.after) for row in found)
+        if not spec.month_column:
+            return lake.write(table, fresh) if found else {}
+        for row in found:
+            lake.write(table, fresh.where(month == F.lit(row.month)), row.month, row.month)
+        return {}
+    return write
+
+
+def extend(spark: SparkSession, source_dir: str, lake: Lake,
+           last_months: Mapping[str, str]) -> DataFrame:
+    """Bring the tables of ``lake`` to later last months, and report the months
+    whose rows changed.
+
+    Only new months are read from the extracts. Applications from the first new
+    clickstream month on may find a later match, so they are matched again.
+    """
+    wider = Lake(spark, lake.root, lake.last_months | dict(last_months))
+    changes: list[tuple] = []
+    write = _write_changed(wider, changes)
+    since = {}
+    for calendar, tables in TABLES_OF_CALENDAR.items():
+        old, new = (to_date(x.tables[tables[0]].last_month) for x in (lake, wider))
+        if added := month_list(old, new)[1:]:
+            since[calendar] = added[0]
+            if calendar != APPLICATIONS:
+                build_tables(spark, source_dir, wider, tables, first=added[0], last=added[-1],
+                             write=write)
+    again = [month for calendar, month in since.items() if calendar != LEDGER.name]
+    if again and min(again) <= to_date(wider.tables["feature_store"].last_month):
+        build_tables(spark, source_dir, wider, TABLES_OF_CALENDAR[APPLICATIONS], first=min(again),
+                     last=wider.tables["feature_store"].last_month, clickstream_from_lake=True,
+                     from_lake=["silver_loans", "silver_attributes", "silver_financials"],
+                     write=write)
+    if since:
+        build_tables(spark, source_dir, wider, ["model_dataset"],
+                     from_lake=["feature_store", "label_store"], write=write)
+    return spark.createDataFrame(
+        changes, "table_name string, snapshot_date date, rows_before bigint, rows_after bigint")
+
+
+def extend_calendars(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
+                     last_months: Mapping[str, str] | None = None) -> DataFrame:
+    """Take newly delivered months into an existing lake (a new one is first
+    backfilled over the usual calendars) and report which stored months changed."""
+    lake = _lake(spark, lake_dir, "extended")
+    if not all(is_complete(spark, lake.path(t)) for t in TABLE_ORDER):
+        resume_backfill(spark, source_dir, lake)
+    return extend(spark, source_dir, lake, last_months or {
+        LEDGER.name: "2026-01-01", CLICKSTREAM.name: "2025-03-01"})
+
+
 # --- current-state upserts ----------------------------------------------------
 
 def latest_version(spark: SparkSession, root: str) -> int:

@@ -96,6 +96,7 @@ SOURCES = {s.name: s for s in (LEDGER, ATTRIBUTES, FINANCIALS, CLICKSTREAM)}
 # Application (feature) months: the months whose loans get a feature row.
 FEATURE_FIRST_MONTH = "2023-01-01"
 FEATURE_LAST_MONTH = "2025-01-01"
+APPLICATIONS = "applications"  # their name among the calendars
 
 # Default label definition: at least 30 days past due at month on book 6.
 DEFAULT_DPD = 30
