@@ -171,13 +171,17 @@ class Lake:
                 df = df.where(c <= F.lit(to_date(last)))
         return df
 
-    def write(self, table: str, df: DataFrame, first=None, last=None) -> dict[str, int]:
-        """Replace the processed months of ``table`` with ``df``."""
+    def write(self, table: str, df: DataFrame, first=None, last=None,
+              months: Sequence[dt.date] | None = None) -> dict[str, int]:
+        """Replace the processed months of ``table`` (from ``first`` to ``last``, or
+        exactly ``months``) with ``df``."""
         spec = self.tables[table]
         if spec.month_column is None:
             replace_table(df.select(*spec.schema.fieldNames()), self.path(table))
             return {}
-        expected = month_specs(spec.months(first, last), spec.month_column, **dict(spec.fixed))
+        if months is None:
+            months = spec.months(first, last)
+        expected = month_specs(months, spec.month_column, **dict(spec.fixed))
         options = CSV_OPTIONS if spec.fmt == "csv" else None
         ordered = df.select(*spec.schema.fieldNames())
         return replace_partitions(ordered, self.path(table), spec.partition_by, expected,

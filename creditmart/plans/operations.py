@@ -279,9 +279,8 @@ def _write_changed(lake: Lake, changes: list[tuple]) -> Callable[..., dict[str,
         changes.extend((table, row.month, row.before, row.after) for row in found)
         if not spec.month_column:
             return lake.write(table, fresh) if found else {}
-        for row in found:
-            lake.write(table, fresh.where(month == F.lit(row.month)), row.month, row.month)
-        return {}
+        months = [row.month for row in found]
+        return lake.write(table, fresh.where(month.isin(months)), months=months) if found else {}
     return write
 
 
@@ -328,6 +327,59 @@ def extend_calendars(spark: SparkSession, source_dir: str, lake_dir: str | None
         LEDGER.name: "2026-01-01", CLICKSTREAM.name: "2025-03-01"})
 
 
+# --- retention --------------------------------------------------------------------
+
+def erase_customers(spark: SparkSession, source_dir: str, lake: Lake,
+                    retention: str | dt.date) -> DataFrame:
+    """Erase customers whose last ledger row is dated before ``retention``.
+
+    Identifiers that differ in case or outer spaces are one customer. Ledger rows
+    without a customer go with the loan of an erased one. The typed ledger tells who
+    is erased and is written after the landed tables: a run that was stopped can be
+    repeated, and no list of erased customers is stored. Months without them keep
+    their files; the other tables follow from what is left.
+    """
+    who = F.upper(F.trim("Customer_ID"))
+    ledger = lake.read("silver_loans").select("loan_id", "snapshot_date", who.alias("_who"))
+    erased = ledger.dropna(subset=["_who"]).groupBy("_who").agg(
+        F.max("snapshot_date").alias("last")).where(F.col("last") < F.lit(to_date(retention)))
+    loans_of = ledger.join(erased, "_who", "left_semi").select(F.col("loan_id").alias("_loan")).distinct()
+
+    def kept(rows: DataFrame) -> DataFrame:
+        left = rows.withColumn("_who", who).join(erased, "_who", "left_anti")
+        if "loan_id" in rows.columns:
+            left = left.join(loans_of, left["_who"].isNull() & (left["loan_id"] == loans_of["_loan"]),
+                             "left_anti")
+        return left.select(*rows.columns)
+
+    before = {table: lake.read(table).count() for table in TABLE_ORDER}
+    for name in SOURCES:
+        path = f"{lake.root}/quarantine/{name}"
+        if path_exists(spark, path):
+            rejected = Mart(spark, source_dir).rejected(name).schema
+            rest = materialize(kept(spark.read.schema(rejected).parquet(path)), "quarantine")
+            rest.write.mode("overwrite").partitionBy(REASON).parquet(path)
+    write = _write_changed(lake, [])
+    landed = ["bronze_attributes", "bronze_financials", "bronze_clickstream", "bronze_loans"]
+    for table in landed:
+        write(table, kept(lake.read(table)))
+    build_tables(spark, source_dir, lake, [t for t in TABLE_ORDER if t not in landed],
+                 from_lake=landed, write=write)
+    return spark.createDataFrame(
+        [(table, before[table], lake.read(table).count()) for table in TABLE_ORDER],
+        "table_name string, rows_before bigint, rows_after bigint")
+
+
+def erase_inactive_customers(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
+                             retention: str = "2024-06-01") -> DataFrame:
+    """Erase customers whose lending ended before a date from every layer of a lake
+    (a new one is first backfilled); rows per table before and after."""
+    lake = _lake(spark, lake_dir, "retention")
+    if not all(is_complete(spark, lake.path(t)) for t in TABLE_ORDER):
+        resume_backfill(spark, source_dir, lake)
+    return erase_customers(spark, source_dir, lake, retention)
+
+
 # --- current-state upserts ----------------------------------------------------
 
 def latest_version(spark: SparkSession, root: str) -> int:
