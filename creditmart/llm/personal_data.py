@@ -2,9 +2,10 @@
 
 The rules find e-mail addresses, IP addresses, payment card numbers and phone
 numbers in their plain forms. Looser patterns propose many more spans, which may
-overlap. Boosted trees learn from a sample, by format and context, which of the
-proposals look like what the rules accept; those above a threshold calibrated
-for precision are added to the rules' spans.
+overlap. What the rules accept, rewritten into loose forms in its own context,
+shows boosted trees what to select; proposals that fail a check, or read such a
+span as another kind, show what not to. Those above a threshold calibrated for
+precision are added to the rules' spans.
 
 All steps on texts are built-in functions of Spark; the trained trees become one
 expression.
@@ -33,16 +34,31 @@ RULES = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Loose forms: "name (at) host dot com", digits in any grouping.
+# Loose forms: "name (at) host dot com", digits in any grouping. A full stop with a
+# space on one side only ends a sentence. Bare runs of digits are no phone numbers.
 PROPOSALS = {
-    "email": r"(?i)(?<![\w.])[\w.%+-]{1,64}+ ?(?:@|[\[(]at[\])]) ?[\w-]{1,64}+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{1,64}+){1,8}+",
-    "ip": r"(?<![\d.])\d{1,3}+(?:[.,]\d{1,3}+){3}+",
-    "card": r"(?<!\d)\d{3,6}+(?:[ ./-]?\d{2,6}+){2,6}+",
-    "phone": r"(?<![\w.])[(+]?\d{1,4}+[)]?(?:[ ./-]\(?\d{2,5}+\)?){2,5}+",
+    "email": r"(?i)(?<![\w.])[\w.%+-]{1,64}+(?: ?(?:@|[\[(]at[\])]) ?| at (?=[\w-]{1,64}+ dot ))[\w-]{1,64}+"
+             r"(?:(?:\.| \. | ?[\[(]dot[\])] ?| dot )[\w-]{1,64}+){1,8}+",
+    "ip": r"(?<![\d.,])\d{1,3}+(?:(?:[.,]|[\[(](?:\.|dot)[\])])\d{1,3}+){3}+(?![.,]?\d)",
+    "card": r"(?<!\d)\d{3,6}+(?:[ ./-]?\d{2,6}+){2,6}+(?!\d)",
+    "phone": r"(?<![\w.])[(+]?\d{1,4}+(?:\)?[ ./-]\(?|\))\d{2,5}+(?:\)?[ ./-]\(?\d{2,5}+){1,4}+(?![./-]?\d)",
 }
+# Dates, lists of years or amounts, and IP addresses, which are no phone numbers.
+OTHER_NUMBERS = (r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?\b.*|\d\d?[./-]\d\d?[./-](?:19|20)\d\d\b.*"
+                 r"|(?:(?:19|20)\d\d[ ./-]?)+|\d+\.\d\d(?: \d+\.\d\d)+|\d{1,3}(?:\.\d{1,3}){3})$")
+# How a span that a rule accepts is also written: replacements made in turn.
+LOOSE_FORMS = {
+    "email": [[(r"\.(?=[^@]*$)", " dot "), ("@", " (at) ")], [("@", "(at)")], [("@", " @ ")],
+              [(r"\.(?=[^@]*$)", "[dot]"), ("@", "[at]")], [(r"\.(?=[^@]*$)", " dot "), ("@", " at ")]],
+    "ip": [[(r"\.", "[.]")], [(r"\.", ",")]],
+    "card": [[("[^0-9]", ""), (r"(\d{4})(?=\d)", f"$1{mark}")] for mark in "./"],
+    "phone": [[(r"^\+", "")], [(r"^\+\d{1,3}[ .-]+", "")], [(r"^\+", ""), ("[^0-9]+", "-")],
+              [(r"^\+", ""), ("[^0-9]+", ".")], [(r"^\+", ""), ("[^0-9]+", " ")]],
+}
+CONTEXT = 24  # characters on either side of a rewritten span; more than features look at
 FEATURES = ("letters", "digits", "groups", "spaces", "hyphens", "dots", "brackets", "plus",
             "at_signs", "first_zero", "length", "word_before", "word_after", "colon_before",
-            "distinct", *(f"as_{k}" for k in KINDS))
+            "distinct", "valid", *(f"as_{k}" for k in KINDS))
 
 
 def plain(text: Column) -> Column:
@@ -79,6 +95,17 @@ def accepted(kind: str, found: Column) -> Column:
     return number.between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def valid(kind: str, found: Column) -> Column:
+    """Whether a proposal passes the checks of its kind, however it is written."""
+    if kind == "email":
+        return F.rlike(found, F.lit(r"[^0-9A-Za-z][A-Za-z]{2,}$"))
+    if kind == "ip":
+        # 1,234,100,200 is one number.
+        return accepted("ip", F.regexp_replace(found, "[^0-9]+", ".")) & ~F.rlike(
+            found, F.lit(r"^\d+(?:,\d{3})+$"))
+    return accepted(kind, found) & ~F.rlike(found, F.lit(OTHER_NUMBERS))
+
+
 def rule_spans(text: Column) -> Column:
     """Spans that the rules accept, as structs of start, rank of the kind and end."""
     def of_kind(rank: int, kind: str) -> Column:
@@ -90,8 +117,9 @@ def rule_spans(text: Column) -> Column:
 
 
 def proposals(text: Column, spans: Column) -> Column:
-    """Loose candidates with their features, and whether a rule's span of the
-    same kind overlaps them (``label``) or one of any kind does (``taken``)."""
+    """Loose candidates with their features, and whether one of ``spans`` of the
+    same kind overlaps them (``same``), is just as long (``exact``), or one of any
+    kind overlaps them (``taken``)."""
     def count(found: Column, characters: str) -> Column:
         return F.length(found) - F.length(F.translate(found, characters, ""))
 
@@ -108,12 +136,15 @@ def proposals(text: Column, spans: Column) -> Column:
                 "first_zero": F.startswith(m.found, F.lit("0")), "length": F.length(m.found),
                 "word_before": F.rlike(before, F.lit(r"\w\s$")), "word_after": F.rlike(after, F.lit(r"^\s\w")),
                 "colon_before": F.rlike(before, F.lit(r"[:=]\s*$")),
+                "valid": valid(kind, m.found),
                 "distinct": F.size(F.array_distinct(F.split(digits(m.found), ""))),
                 **{f"as_{k}": F.lit(i == rank) for i, k in enumerate(KINDS)}}
             return F.struct(
                 m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end"),
                 F.exists(spans, lambda s: (s.rank == rank) & (s.start < m.end) & (m.start < s.end))
-                .alias("label"),
+                .alias("same"),
+                F.exists(spans, lambda s: (s.rank == rank) & (s.start == m.start) & (s.end == m.end))
+                .alias("exact"),
                 F.exists(spans, lambda s: (s.start < m.end) & (m.start < s.end)).alias("taken"),
                 *(values[name].cast("double").alias(name) for name in FEATURES))
 
@@ -130,28 +161,63 @@ def _tree(node, candidate: Column) -> Column:
                   _tree(node.leftChild(), candidate)).otherwise(_tree(node.rightChild(), candidate))
 
 
+def rewritten(base: DataFrame) -> DataFrame:
+    """Each of the ``spans`` of ``text`` in every loose form: ``text`` with some
+    context, the place of the new form in it as ``spans``, and ``of``, the same
+    for all forms of a span."""
+    forms = []
+    for rank, kind in enumerate(KINDS):
+        for form in LOOSE_FORMS[kind]:
+            value = F.col("found")
+            for pattern, new in form:
+                value = F.regexp_replace(value, pattern, new)
+            forms.append(F.when(F.col("s.rank") == rank, value))
+    return (base.select("text", F.explode("spans").alias("s")).select(
+        "s", F.substring("text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("found"),
+        F.substring("text", F.greatest(F.col("s.start") - CONTEXT, F.lit(0)) + 1,
+                    F.least("s.start", F.lit(CONTEXT))).alias("before"),
+        F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT)).alias("after"))
+        .select("s", "found", "before", "after", F.explode(F.array_compact(F.array(*forms))).alias("form"))
+        .where("form <> found").select(
+            F.concat("before", "form", "after").alias("text"),
+            F.array(F.struct(F.char_length("before").alias("start"), F.col("s.rank").alias("rank"),
+                             (F.char_length("before") + F.char_length("form")).alias("end"))).alias("spans"),
+            F.xxhash64("before", "found", "after").alias("of")))
+
+
 def train(docs: DataFrame, text: str = "text", sample: int = 20_000, precision: float = 0.995,
           trees: int = 10, depth: int = 4):
-    """Learn to select proposals, from at most ``sample`` of them picked by a hash.
+    """Learn to select proposals, from at most ``sample`` examples picked by a
+    hash, up to half of them to be selected.
 
     Returns a test for a proposal: whether its score reaches the lowest threshold
-    at which that share of a held-out quarter was accepted by the rules. Without
-    examples of both outcomes, or such a threshold, no proposal is selected.
+    at which that share of the selected ones in a held-out quarter were rewritten
+    spans. Without examples of what to select, or such a threshold, no proposal is
+    selected; without counterexamples, those that pass the checks are.
     """
     base = docs.select(plain(F.col(text)).alias("text")).withColumn("spans", rule_spans(F.col("text")))
-    rows = (base.select(F.explode(proposals(F.col("text"), F.col("spans"))).alias("c"),
-                        F.xxhash64("text").alias("of")).select("c.*", "of")
-            .withColumn("order", F.xxhash64("of", "start", "rank")).orderBy("order").limit(sample))
+
+    def examples(texts: DataFrame, of: Column) -> DataFrame:
+        return texts.select(F.explode(proposals(F.col("text"), F.col("spans"))).alias("c"),
+                            of.alias("of")).select("c.*", "of")
+
+    loose = examples(rewritten(base), F.col("of")).where("taken AND (exact OR NOT same)")
+    wrong = examples(base, F.xxhash64("text")).where("NOT same AND (taken OR valid = 0)")
+    found = materialize(loose.union(wrong).select(
+        F.col("exact").cast("double").alias("label"), "of", F.xxhash64("of", "start", "end", "rank").alias("order"),
+        *FEATURES), "proposals")
+    picked = [found.where(F.col("label") == label).orderBy("order", *FEATURES).limit(sample // 2)
+              for label in (0, 1)]
     rows = materialize(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        rows.withColumn("label", F.col("label").cast("double"))).select("features", "label", "order"),
-        "proposals")
-    fitting = rows.where(F.pmod("order", F.lit(4)) != 0)
-    if fitting.select("label").distinct().count() < 2:
-        return lambda candidate: F.lit(False)
+        picked[0].union(picked[1])).select("features", "label", "of"), "examples")
+    fitting = rows.where(F.pmod("of", F.lit(4)) != 0)
+    labels = {row.label for row in fitting.select("label").distinct().collect()}
+    if len(labels) < 2:
+        return lambda candidate: F.lit(1 in labels)
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(fitting)
     # Threshold by precision on the held-out quarter; a bounded number of rows.
     held = sorted(((r.p, r.label) for r in model.transform(
-        rows.where(F.pmod("order", F.lit(4)) == 0)).select(
+        rows.where(F.pmod("of", F.lit(4)) == 0)).select(
             vector_to_array("rawPrediction")[1].alias("p"), "label").collect()), reverse=True)
     threshold, right = None, 0.0
     for seen, (score, label) in enumerate(held, 1):
@@ -175,12 +241,12 @@ def train(docs: DataFrame, text: str = "text", sample: int = 20_000, precision:
 def find(docs: DataFrame, selected, text: str = "text") -> DataFrame:
     """``docs`` with ``rule_spans`` and ``spans``: arrays of (start, rank, end) in
     order, with the rank of the kind in KINDS and places in code points, end
-    exclusive. ``spans`` has the rules' spans and the selected proposals that
-    overlap none of them. NULL counts as empty."""
+    exclusive. ``spans`` has the rules' spans and the selected proposals that pass
+    the checks of their kind and overlap none of them. NULL counts as empty."""
     value = plain(F.col(text))
     found = docs.withColumn("rule_spans", F.array_sort(rule_spans(value)))
     more = F.transform(F.filter(proposals(value, F.col("rule_spans")),
-                                lambda c: ~c.taken & selected(c)),
+                                lambda c: ~c.taken & (c.valid == 1) & selected(c)),
                        lambda c: F.struct(c.start.alias("start"), c.rank.alias("rank"),
                                           c.end.alias("end")))
     return found.withColumn("spans", F.array_sort(F.array_distinct(F.concat("rule_spans", more))))

@@ -112,6 +112,29 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[7] == "[email][email]" and clean[2] is None and clean[9] == texts[9]
 
 
+def test_loose_forms_of_personal_data_are_found(spark):
+    # Made-up personal data.
+    rng = random.Random(8)
+    def card():
+        digits = "4" + "".join(rng.choices("0123456789", k=14))
+        total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(digits))
+        return digits + str(-total % 10)
+
+    plain = [f"{' '.join(sentence(rng, 5))} {value} {' '.join(sentence(rng, 5))}" for _ in range(40) for value in (
+        f"{rng.choice(VOCABULARY)}.{rng.randrange(99)}@mail{rng.randrange(9)}.example.com", card(),
+        f"+1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}",
+        ".".join(str(rng.randrange(256)) for _ in range(4)), f"{rng.randrange(10**15, 10**16)}")]
+    loose = ["ann.lee (at) host dot com", "830-555-0143", "(830) 555-0143", "4111.1111.1111.1111",
+             "10[.]0[.]0[.]30"]
+    wrong = ["4111.1111.1111.1112", "2024-01-15 12", "12.50 13.75 14.20", "1,234,100,200", "10[.]0[.]0[.]300"]
+    docs = spark.createDataFrame([(f"the {x} lore",) for x in loose + wrong] + [(x,) for x in plain], "text string")
+    found = personal_data.find(docs, personal_data.train(docs)).where("text LIKE 'the % lore'")
+    clean = {r.whole: r.text for r in personal_data.redact(found.withColumn("whole", found.text)).collect()}
+    assert [clean[f"the {x} lore"] for x in loose] == [
+        f"the [{kind}] lore" for kind in ("email", "phone", "phone", "card", "ip")]
+    assert [clean[f"the {x} lore"] for x in wrong] == [f"the {x} lore" for x in wrong]
+
+
 @pytest.mark.parametrize("window", [8, 4096])
 def test_nearest_vectors(spark, window):
     rng = np.random.default_rng(6)
