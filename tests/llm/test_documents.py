@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from creditmart.llm import (
     decontamination,
     dialogues,
@@ -59,6 +60,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
+def test_copies_with_equal_or_missing_ids_are_kept_once(spark):
+    text, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(2, text), (1, text), (1, text), (None, text), (None, other),
+                                  (None, other), (1, "a b c d e f")], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("a b c d e f", 1), (text, 1), (other, None)]
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(2)
     both, left, right = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (600, 100, 100))
