@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.sources.files import materialize
+
 TURN_END = "<|end|>\n"
 
 
@@ -34,13 +36,18 @@ def rotate(turns: DataFrame, turns_per_part: int = 64, conversation: str = "conv
     said = turns.select(
         F.col(conversation).alias("conv"), F.col(order).alias("at"),
         F.coalesce(F.col(speaker), F.lit("unknown")).alias("who"),
-        F.coalesce(F.col(text), F.lit("")).alias("says"))
-    # Parts hold turns of neighbouring numbers. Rows that repeat a number beyond
-    # the size of a part are dealt over further parts by their hash.
-    crowd = said.groupBy("conv", "at").agg(F.count("*").alias("n"))
-    said = (said.join(crowd.where(F.col("n") > turns_per_part), ["conv", "at"], "left")
+        F.coalesce(F.col(text), F.lit("")).alias("says"),
+        F.monotonically_increasing_id().alias("row"))
+    # Parts hold turns of neighbouring numbers. Rows that repeat a number (or have
+    # none) beyond the size of a part are dealt over further parts by a stored row
+    # number, as their texts may be equal.
+    said = materialize(said, "turns")
+    crowd = said.groupBy(F.col("conv").alias("c"), F.col("at").alias("a")).agg(
+        F.count("*").alias("n")).where(F.col("n") > turns_per_part)
+    said = (said.join(crowd, F.col("conv").eqNullSafe(F.col("c")) & F.col("at").eqNullSafe(F.col("a")),
+                      "left")
             .withColumn("part", F.floor(F.col("at") / turns_per_part))
-            .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("says", "who"),
+            .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("row"),
                                                    F.ceil(F.col("n") / turns_per_part)), F.lit(0))))
     parts = said.groupBy("conv", "part", "slice").agg(
         F.sort_array(F.collect_list(F.struct("at", "who", "says"))).alias("turns"))

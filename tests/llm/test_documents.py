@@ -208,3 +208,11 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     assert ann.rendered == ("<|system|>\nBe kind.<|end|>\n<|user:Bo|>\n<|end|>\n"
                             "<|assistant|>\nHi<|end|>\n")
     assert [ann.rendered[m.start:m.end] for m in ann.masks] == ["Hi<|end|>\n"]
+
+
+def test_turns_without_numbers_are_dealt_over_parts(spark):
+    # Made-up chat turns.
+    turns = spark.createDataFrame([(None, at, "Ann", "Hi") for at in (None, 3) for _ in range(1000)],
+                                  "conv_id int, turn int, role string, text string")
+    sizes = [r.n_turns for r in dialogues.rotate(turns).collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 200
