@@ -131,6 +131,7 @@ class Model:
     def forget(self) -> None:
         self.words = WordNumbers()
         self.scores = np.zeros((0, len(self.languages)))
+        self.sizes = np.zeros(0)
 
     def _learn(self) -> None:
         new = [_parts(w) for w in self.words.since(len(self.scores))]
@@ -141,9 +142,11 @@ class Model:
         owner = np.repeat(np.arange(len(new)), [len(p) for p in new])
         scores = np.stack([np.bincount(owner, column, len(new)) for column in logs.T], axis=1)
         self.scores = np.concatenate([self.scores, scores])
+        self.sizes = np.concatenate([self.sizes, np.bincount(owner, [len(p) for p in parts], len(new))])
 
-    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its share among all."""
+    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its share among all, and the log
+        probability of a byte of the text's words in it."""
         if len(self.words) > MEMORY_WORDS:
             self.forget()
         split = [split_words(t) if t else [] for t in texts]
@@ -161,7 +164,8 @@ class Model:
         best = share.argmax(axis=1)
         names = [UNKNOWN if none else self.languages[i]
                  for i, none in zip(best.tolist(), empty.tolist(), strict=True)]
-        return names, np.where(empty, 0.0, share.max(axis=1))
+        size = np.bincount(owner, self.sizes[rows], len(split))
+        return names, np.where(empty, 0.0, share.max(axis=1)), total.max(axis=1) / np.maximum(size, 1)
 
 
 def train(labelled: DataFrame, vocabulary_file: str, texts_per_language: int = 300,
@@ -194,15 +198,35 @@ def train(labelled: DataFrame, vocabulary_file: str, texts_per_language: int = 3
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the share of that language's
-    probability among all. A text that is NULL or has no letter is ``und``, 0."""
+    """``docs`` with ``lang_pred``, ``score``, the share of that language's
+    probability among all, and ``fit``, the log probability of a byte in it. A text
+    that is NULL or has no letter is ``und``, 0, 0."""
     model.forget()
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
         def step(texts):
-            names, scores = shipped.value.identify(texts.to_pylist())
-            return [pa.array(names, pa.string()), pa.array(scores)]
+            names, *numbers = shipped.value.identify(texts.to_pylist())
+            return [pa.array(names, pa.string()), *map(pa.array, numbers)]
         return step
 
-    return with_columns(docs, text, "lang_pred string, score double", start)
+    return with_columns(docs, text, "lang_pred string, score double, fit double", start)
+
+
+def least_fits(held: DataFrame, model: Model, sample: int = 2000, text: str = "text",
+               language: str = "lang") -> dict[str, float]:
+    """The lowest ``fit`` of a text that is still in its language, for each language.
+
+    Calibrated on labelled texts that ``model`` did not learn from: as far below the
+    language's median as the worst of them in any language, and a tenth more. Those
+    at twice the median or beyond count as wrongly labelled.
+    """
+    texts = (held.select(F.col(text).alias("text"), F.col(language).alias("lang"))
+             .where("text IS NOT NULL AND lang IS NOT NULL")
+             .orderBy(F.xxhash64("text"), "text").limit(sample))
+    fits = identify(texts, model).where("lang = lang_pred AND fit < 0").select("lang", "fit").toPandas()
+    if fits.empty:
+        return {}
+    medians = fits.groupby("lang")["fit"].median()
+    ratio = fits["fit"] / fits["lang"].map(medians)
+    return (medians * 1.1 * ratio[ratio < 2].max()).to_dict()

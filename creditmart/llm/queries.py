@@ -47,7 +47,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "held_out", F.coalesce(share(4) == 2, F.lit(True)))
     model = language.train(docs.where("NOT held_out"), os.path.join(
         os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text", "fit")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

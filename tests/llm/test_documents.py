@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creditmart.llm import (
@@ -175,6 +176,16 @@ def test_languages_of_held_out_texts(spark, sf_medium):
     assert {(r.lang_pred, r.score) for r in language.identify(none, model).collect()} == {("und", 0.0)}
 
 
+def test_texts_in_untaught_languages_are_dropped(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("lang IS NOT NULL AND text <> ''")
+    docs = docs.withColumn("real", docs.lang).withColumn("lang", F.expr(
+        "CASE WHEN lang <> 'fr' AND doc_id % 10 <> 0 THEN lang END"))
+    kept = corpus_pipeline.known_language(spark, docs, "").cache()
+    assert kept.where("real = 'fr'").count() <= 0.01 * docs.where("real = 'fr'").count()
+    assert kept.where("real <> 'fr'").count() >= 0.99 * docs.where("real <> 'fr'").count()
+    assert kept.where("real <> 'fr' AND NOT lang <=> real").count() <= 2
+
+
 def test_all_segmentations_are_summed():
     pieces = {b"a": 0, b"b": 1, b"ab": 2}
     chance = np.array([[0.5], [0.3], [0.2]])
