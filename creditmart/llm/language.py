@@ -147,6 +147,8 @@ class Model:
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The likeliest language of each text, its share among all, and the log
         probability of a byte of the text's words in it."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         if len(self.words) > MEMORY_WORDS:
             self.forget()
         split = [split_words(t) if t else [] for t in texts]
@@ -171,7 +173,8 @@ class Model:
 def train(labelled: DataFrame, vocabulary_file: str, texts_per_language: int = 300,
           text: str = "text", language: str = "lang") -> Model:
     """Learn from up to ``texts_per_language`` whole texts of each language,
-    picked by a hash of the text. Rows with a NULL text or language are skipped.
+    picked by a hash of the text. Rows with a NULL text or language are skipped;
+    without others the model has no languages, and every text is ``und``.
     """
     pieces = read_pieces(vocabulary_file)
     shipped = labelled.sparkSession.sparkContext.broadcast(pieces)
@@ -192,9 +195,8 @@ def train(labelled: DataFrame, vocabulary_file: str, texts_per_language: int = 3
     # One row of fixed length for each language.
     found = sorted(row for row in sample.groupBy("lang").applyInPandas(
         learn, "lang string, probability array<double>").collect() if row.probability)
-    if not found:
-        raise ValueError("no labelled text to learn languages from")
-    return Model([r.lang for r in found], pieces, np.array([r.probability for r in found]).T)
+    return Model([r.lang for r in found], pieces, np.array(
+        [r.probability for r in found]).reshape(-1, len(pieces)).T)
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -186,6 +186,14 @@ def test_texts_in_untaught_languages_are_dropped(spark, sf_medium):
     assert kept.where("real <> 'fr' AND NOT lang <=> real").count() <= 2
 
 
+def test_texts_without_any_label_are_kept_if_they_have_letters(spark):
+    docs = spark.createDataFrame([("one", None), ("12 !", None), (None, "en")], "text string, lang string")
+    assert [r.text for r in corpus_pipeline.known_language(spark, docs, "").collect()] == ["one"]
+    model = language.train(docs.limit(0), os.path.join(
+        os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    assert {r.lang_pred for r in language.identify(docs, model).collect()} == {"und"}
+
+
 def test_all_segmentations_are_summed():
     pieces = {b"a": 0, b"b": 1, b"ab": 2}
     chance = np.array([[0.5], [0.3], [0.2]])
