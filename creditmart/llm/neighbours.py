@@ -5,7 +5,9 @@ and each projection is ordered along a Hilbert curve, which keeps most close
 points close. Spark range-partitions and sorts each order; a query is compared
 with the vectors in the windows around its place in every order, and the best of
 all windows are merged. Places are ranks, so every window has the same size
-however unevenly the vectors lie.
+however unevenly the vectors lie. Windows are a share of the table: where the
+nearest vectors are hardly nearer than others, as in many dimensions, windows of
+a fixed size would find ever fewer of them as the table grows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from creditmart.sources.files import materialize
 
+LEAST_SHARE = 1 / 25  # of all vectors in a window
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """Place of each row of grid ``cells`` (``bits`` per dimension) on a Hilbert
@@ -62,7 +66,7 @@ def orders(vectors: np.ndarray, curves: int, dimensions: int, bits: int,
 
 def search(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id",
            vector: str = "embedding", curves: int = 12, window: int = 4096,
-           dimensions: int = 6, bits: int = 4, seed: int = 7) -> DataFrame:
+           dimensions: int = 6, bits: int = 10, seed: int = 7) -> DataFrame:
     """The ``k`` nearest found of each query: query_id, rank, the neighbour's
     ``key`` and score, its inner product with the query in double precision.
 
@@ -70,7 +74,8 @@ def search(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id",
     query's own id. Equal scores rank by ascending key. Rows with a NULL key or
     vector, with NULL or non-finite components, of length zero, or not of the
     commonest number of components take no part. Each curve compares a query
-    with ``window`` to twice as many vectors on either side.
+    with ``window`` to twice as many vectors on either side, or with LEAST_SHARE of
+    all vectors if that is more; so the work grows with the square of large tables.
     """
     numbers = F.col(vector).cast("array<double>")
     usable = (F.col(key).isNotNull() & F.col(vector).isNotNull()
@@ -84,6 +89,7 @@ def search(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id",
     if size is None:
         return vectors.sparkSession.createDataFrame([], result)
     rows = rows.where(F.size("v") == size.n)
+    window = max(window, int(size["count"] * LEAST_SHARE))
     # Of equal vectors only the k + 1 smallest ids can be among anyone's nearest,
     # and their queries share one search.
     place = F.row_number().over(Window.partitionBy("v").orderBy("id"))
@@ -154,8 +160,9 @@ def nearest(table: pa.Table, k: int) -> pa.Table:
     vectors = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     queries, others = np.flatnonzero(asks), np.flatnonzero(~asks)
     out = []
-    for at in range(0, len(queries), 256):
-        some = queries[at:at + 256]
+    step = max(1, min(256, 4_000_000 // max(len(others), 1)))  # bounds the products' memory
+    for at in range(0, len(queries), step):
+        some = queries[at:at + step]
         rough = vectors[some] @ vectors[others].T
         # Rounded, so that equal vectors tie and stay in the order of their ids.
         top = np.argsort(-rough.round(12), axis=1, kind="stable")[:, :k]

@@ -166,6 +166,20 @@ def test_nearest_vectors(spark, window):
     assert hits >= (400 if window == 4096 else 200) and set(got) == set(range(0, 400, 20))
 
 
+def test_small_windows_grow_with_the_table(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(4000, 32))
+    vectors[2000:] = vectors[0] + 0.03 * vectors[2000:]  # a dense group
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.search(
+        table, table.vec_id % 40 == 1, window=8).collect()}
+    for queries in (range(1, 2000, 40), range(2001, 4000, 40)):
+        best = {(q, int(i)) for q in queries for i in np.argsort(-(vectors @ vectors[q]))[1:21]}
+        assert len(best & found) >= 0.9 * len(best)
+
+
 def test_languages_of_held_out_texts(spark, sf_medium):
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
     model = language.train(docs.where("doc_id % 2 = 0"), os.path.join(
