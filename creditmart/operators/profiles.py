@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.operators.temporal import best_per_key
@@ -77,3 +77,28 @@ def latest_clickstream(silver_clickstream: DataFrame) -> DataFrame:
     rows of that date the greatest by fe_1, fe_2, ... (NULL lowest)."""
     return best_per_key(silver_clickstream.where(F.col("Customer_ID").isNotNull()),
                         ["Customer_ID"], ["snapshot_date", *CLICK_FEATURES])
+
+
+def profile_intervals(attributes: DataFrame, financials: DataFrame) -> DataFrame:
+    """Monthly customer snapshots as a history table: one row for each span of months
+    over which a customer's latest attributes and financials stayed the same.
+
+    ``valid_to`` is the first month in which the row no longer holds, NULL for the
+    current one. A customer has one row per month in the windows, however many
+    snapshots repeat it.
+    """
+    key = ["Customer_ID", "snapshot_date"]
+    parts = {"attributes": ["Age", "Occupation"],
+             "financials": ["Annual_Income", "Outstanding_Debt", "Credit_History_Age_Months"]}
+    sources = [table.select(*key, F.struct(*parts[name]).alias(name))
+               for name, table in (("attributes", attributes), ("financials", financials))]
+    monthly = sources[0].unionByName(sources[1], allowMissingColumns=True).dropna(subset=key).groupBy(
+        *key).agg(*[F.max(name).alias(name) for name in parts])
+    in_order = Window.partitionBy("Customer_ID").orderBy("snapshot_date")
+    profile = F.struct(*[F.last(name, ignorenulls=True).over(in_order)[c].alias(c)
+                         for name, columns in parts.items() for c in columns])
+    changed = (monthly.select(*key, profile.alias("profile"))
+               .withColumn("before", F.lag("profile").over(in_order))
+               .where(~F.col("profile").eqNullSafe(F.col("before"))))
+    return changed.select("Customer_ID", F.col("snapshot_date").alias("valid_from"),
+                          F.lead("snapshot_date").over(in_order).alias("valid_to"), "profile.*")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditmart.operators import cleaning, features, landing, loans, reports, temporal
+from creditmart.operators import cleaning, features, landing, loans, reports, servicing, temporal
 from creditmart.operators.profiles import latest_clickstream
 from creditmart.plans.layers import TABLES, Lake
 from creditmart.schemas import (
@@ -297,3 +297,32 @@ def stream_loan_status(spark: SparkSession, source_dir: str, lake_dir: str | Non
                    f"{lake.root}/_checkpoints/loan_status", available_now,
                    output_mode="update", foreach_batch=table.append))
     return table.rows().select("loan_id", "snapshot_date", "mob", "balance", "overdue_amt", "dpd")
+
+
+def stream_missed_month_alerts(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
+                               available_now: bool = True) -> DataFrame:
+    """Alert on running loans whose next monthly row didn't arrive.
+
+    The state holds the distinct ledger rows of each loan. Each batch judges the loans it
+    has rows of anew, so a month that arrives late withdraws its alert; the row stored
+    for a loan without one replaces those that it had. A loan's newest month is no alert
+    until the ledger holds a later one.
+    """
+    lake = _lake(spark, lake_dir, "stream-alerts")
+    table = BatchTable(spark, f"{lake.root}/current/missed_months", simple_schema(
+        "loan_id string, last_month date, missed_month date, Customer_ID string, balance float"),
+        ["loan_id"])
+    silver = cleaning.type_loans(landing.land(raw_stream(spark, source_dir, LEDGER.name), LEDGER))
+    ledgers = silver.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
+        F.collect_set(F.struct(*[c for c in silver.columns if c != "loan_id"])).alias("months"))
+
+    def judge(changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select("loan_id", F.inline("months"))
+        table.append(servicing.missed_months(loans.resolve_loan_months(rows)), batch_id)
+
+    _finish(_start(ledgers, f"{lake.root}/_checkpoints/missed_months", available_now,
+                   output_mode="update", foreach_batch=judge))
+    stored = table.rows()
+    newest = stored.agg(F.max("last_month").alias("newest"))
+    return (stored.join(F.broadcast(newest), F.col("missed_month") <= F.col("newest"))
+            .select("loan_id", "missed_month", "Customer_ID", "balance"))

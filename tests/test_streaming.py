@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from creditmart.plans import core_sql, reports_sql
+from creditmart.plans import core_sql, reports_sql, servicing_sql
+from creditmart.schemas import SOURCES as SOURCE_COLUMNS
 from creditmart.schemas import simple_schema
 from creditmart.sources.raw import read_raw
 from creditmart.streaming import jobs, state
@@ -21,6 +22,7 @@ CASES = [
     ("stream_application_clickstream", core_sql.APPLICATION_CLICKSTREAM_SQL),
     ("stream_feature_store", core_sql.FEATURE_STORE_SQL),
     ("stream_loan_status", reports_sql.LOAN_STATUS_SQL),
+    ("stream_missed_month_alerts", servicing_sql.MISSED_MONTH_ALERTS_SQL),
 ]
 
 
@@ -45,8 +47,8 @@ def test_stream_matches_batch(spark, sf_small, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf_small), sql, sf_small)
 
 
-@pytest.mark.parametrize("name,sql", [CASES[3], CASES[4], CASES[6], CASES[7]],
-                         ids=[CASES[3][0], CASES[4][0], CASES[6][0], CASES[7][0]])
+@pytest.mark.parametrize("name,sql", [CASES[i] for i in (3, 4, 6, 7, 8)],
+                         ids=[CASES[i][0] for i in (3, 4, 6, 7, 8)])
 def test_stream_order_independent(spark, sf_small, arrivals, name, sql, monkeypatch):
     original = jobs.raw_stream
     monkeypatch.setattr(jobs, "raw_stream",
@@ -61,6 +63,26 @@ def test_restart_resumes_without_repeats(spark, sf_small, tmp_path):
     assert first == again
 
 
+def test_late_month_withdraws_its_alert(spark, tmp_path):
+    """A loan of three months, whose second arrives last."""
+    folder, lake = tmp_path / "arrivals", str(tmp_path / "lake")
+    columns = SOURCE_COLUMNS["loan_ledger"].columns
+
+    def arrive(name, *months):
+        rows = [{**dict.fromkeys(columns), "loan_id": loan, "Customer_ID": "C", "tenure": "6",
+                 "installment_num": str(m), "balance": "10", "snapshot_date": f"2024-0{m + 1}-01"}
+                for loan, m in months]
+        spark.createDataFrame([[r[c] for c in columns] for r in rows], ", ".join(
+            f"{c} string" for c in columns)).write.parquet(str(folder / f"loan_ledger-{name}.parquet"))
+        found = jobs.stream_missed_month_alerts(spark, str(folder), lake).collect()
+        return sorted((r.loan_id, r.missed_month.month) for r in found)
+
+    assert arrive(0, ("a", 0), ("b", 0)) == []
+    assert arrive(1, ("a", 2)) == [("a", 2), ("b", 2)]
+    assert arrive(2, ("a", 1)) == [("b", 2)]
+    assert arrive(3, ("b", 1), ("a", 3)) == [("b", 3)]
+
+
 SOURCES = ["loan_ledger", "clickstream_features", "customer_attributes", "customer_financials"]
 
 
