@@ -12,7 +12,9 @@ once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +47,17 @@ from creditmart.schemas import (
 from creditmart.sources.calendar import month_list, to_date
 from creditmart.sources.files import (
     CSV_OPTIONS,
+    is_complete,
     mark_complete,
     mark_started,
     month_specs,
     new_lake_dir,
     read_csv_table,
     read_parquet_table,
+    read_setting,
     replace_partitions,
     replace_table,
+    write_setting,
 )
 
 
@@ -130,18 +135,22 @@ TABLES_OF_CALENDAR = {
 }
 
 
+CALENDARS = "_calendars"  # where a lake stores its last months
+
+
 class Lake:
     """A folder holding the layered tables.
 
     ``last_months`` sets the last month of a source, by its name, or of
-    ``applications``, where it is not the usual one.
+    ``applications``, where it is neither the usual one nor the one that
+    :meth:`keep_calendars` stored in the folder.
     """
 
     def __init__(self, spark: SparkSession, root: str,
                  last_months: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.last_months = dict(last_months or {})
+        self.last_months = read_setting(spark, f"{self.root}/{CALENDARS}") | dict(last_months or {})
         self.tables = TABLES | {
             table: replace(TABLES[table], last_month=self.last_months[calendar])
             for calendar, tables in TABLES_OF_CALENDAR.items() if calendar in self.last_months
@@ -151,6 +160,22 @@ class Lake:
     def fresh(cls, spark: SparkSession, purpose: str = "lake") -> Lake:
         return cls(spark, new_lake_dir(spark, purpose))
 
+    def keep_calendars(self) -> None:
+        """Store the last months, so that whoever opens the lake next covers them."""
+        write_setting(self.spark, f"{self.root}/{CALENDARS}", self.last_months)
+
+    @contextmanager
+    def changing(self, tables: Iterable[str]) -> Iterator[None]:
+        """Complete ones among ``tables`` don't count as complete until the changes made
+        inside are done, so that a stop between two of them is noticed."""
+        complete = [t for t in tables if is_complete(self.spark, self.path(t))]
+        run_id = uuid.uuid4().hex
+        for table in complete:
+            mark_started(self.spark, self.path(table), run_id)
+        yield
+        for table in complete:
+            mark_complete(self.spark, self.path(table), run_id)
+
     def path(self, table: str) -> str:
         return f"{self.root}/{TABLES[table].folder}"
 

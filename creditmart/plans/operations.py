@@ -201,13 +201,17 @@ def refresh_month(spark: SparkSession, source_dir: str, lake: Lake,
                   month: str | dt.date) -> DataFrame:
     """Process one month through every partitioned table, using the lake's
     clickstream history up to that month, then rebuild the training table
-    from the complete stores. Returns rows per table for that month."""
+    from the complete stores. Returns rows per table for that month.
+
+    After a stop in between, no table counts as complete and
+    :func:`resume_backfill` brings them back in step."""
     m = to_date(month)
     partitioned = [t for t in TABLE_ORDER if TABLES[t].month_column]
-    counts = build_tables(spark, source_dir, lake, partitioned, first=m, last=m,
-                          clickstream_from_lake=True)
-    counts.update(build_tables(spark, source_dir, lake, ["model_dataset"],
-                               from_lake=["feature_store", "label_store"]))
+    with lake.changing(TABLE_ORDER):
+        counts = build_tables(spark, source_dir, lake, partitioned, first=m, last=m,
+                              clickstream_from_lake=True)
+        counts.update(build_tables(spark, source_dir, lake, ["model_dataset"],
+                                   from_lake=["feature_store", "label_store"]))
     suffix = f"={m.isoformat()}"
     rows = []
     for table in TABLE_ORDER:
@@ -253,7 +257,9 @@ def replace_month(spark: SparkSession, source_dir: str, lake: Lake,
     """Reprocess one ledger month from the current extract, replacing that
     month's silver loans and label store partitions only."""
     m = to_date(month)
-    build_tables(spark, source_dir, lake, ["silver_loans", "label_store"], first=m, last=m)
+    tables = ["silver_loans", "label_store"]
+    with lake.changing(tables):
+        build_tables(spark, source_dir, lake, tables, first=m, last=m)
     return lake.read_months("silver_loans", m, m)
 
 
@@ -290,10 +296,22 @@ def extend(spark: SparkSession, source_dir: str, lake: Lake,
     whose rows changed.
 
     Only new months are read from the extracts. Applications from the first new
-    clickstream month on may find a later match, so they are matched again.
+    clickstream month on may find a later match, so they are matched again. The last
+    months are stored with the lake first: a run that was stopped is completed by
+    :func:`resume_backfill`, and later jobs keep the new months.
     """
     wider = Lake(spark, lake.root, lake.last_months | dict(last_months))
     changes: list[tuple] = []
+    with lake.changing(TABLE_ORDER):
+        wider.keep_calendars()
+        _extend_tables(spark, source_dir, lake, wider, changes)
+    return spark.createDataFrame(
+        changes, "table_name string, snapshot_date date, rows_before bigint, rows_after bigint")
+
+
+def _extend_tables(spark: SparkSession, source_dir: str, lake: Lake, wider: Lake,
+                   changes: list[tuple]) -> None:
+    """Write the months that ``wider`` covers beyond ``lake``, and what follows from them."""
     write = _write_changed(wider, changes)
     since = {}
     for calendar, tables in TABLES_OF_CALENDAR.items():
@@ -312,8 +330,6 @@ def extend(spark: SparkSession, source_dir: str, lake: Lake,
     if since:
         build_tables(spark, source_dir, wider, ["model_dataset"],
                      from_lake=["feature_store", "label_store"], write=write)
-    return spark.createDataFrame(
-        changes, "table_name string, snapshot_date date, rows_before bigint, rows_after bigint")
 
 
 def extend_calendars(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
@@ -338,6 +354,11 @@ def erase_customers(spark: SparkSession, source_dir: str, lake: Lake,
     is erased and is written after the landed tables: a run that was stopped can be
     repeated, and no list of erased customers is stored. Months without them keep
     their files; the other tables follow from what is left.
+
+    Not covered, and to be built anew or removed afterwards: current-state tables
+    (``current/``), behaviour features and tables by label definition (``gold/``),
+    streaming tables, and scratch copies under ``spark.checkpoint.dir``. Extracts that
+    still hold erased customers bring them back when a month is loaded again.
     """
     who = F.upper(F.trim("Customer_ID"))
     ledger = lake.read("silver_loans").select("loan_id", "snapshot_date", who.alias("_who"))

@@ -204,6 +204,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return state is not None and state.value.startswith(COMPLETE)
 
 
+def read_setting(spark: SparkSession, path: str) -> dict[str, str]:
+    """The names and values stored by :func:`write_setting`; none if there are none."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return {}
+    return {row.name: row.value for row in spark.read.schema("name string, value string").json(path).collect()}
+
+
+def write_setting(spark: SparkSession, path: str, values: dict[str, str]) -> None:
+    """Store a few named values at ``path``, beside the tables they describe."""
+    spark.createDataFrame(list(values.items()), "name string, value string").coalesce(1).write.mode(
+        "overwrite").json(path)
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table in a fresh folder under the shared
     scratch root and continue from the written copy: later uses do not

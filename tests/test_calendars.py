@@ -6,13 +6,15 @@ import os
 
 from creditmart.plans.layers import TABLE_ORDER, Lake, build_tables
 from creditmart.plans.operations import extend, extend_calendars
+from creditmart.sources.files import COMMIT_MARKER
 
 LATER = {"loan_ledger": "2026-01-01", "clickstream_features": "2025-03-01"}
 
 
 def files(lake: Lake, table: str) -> set[str]:
+    """Files of rows; the marker of completeness is written anew with each change."""
     return {os.path.join(folder, name) for folder, _, names in os.walk(lake.path(table).removeprefix(
-        "file:")) for name in names if name.startswith("part-")}
+        "file:")) for name in names if name.startswith("part-") and COMMIT_MARKER not in folder}
 
 
 def test_extended_lake_equals_full_build(spark, odd_dir, tmp_path):
