@@ -116,7 +116,8 @@ def int_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def with_columns(df: DataFrame, source: str, fields: str,
-                 start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+                 start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+                 drop_source: bool = False) -> DataFrame:
     """``df`` with columns computed from ``source`` by Python in the tasks.
 
     ``fields`` declares the new columns; like ``withColumn``, they replace
@@ -124,7 +125,7 @@ def with_columns(df: DataFrame, source: str, fields: str,
     returns for every batch.
     """
     added = StructType.fromDDL(fields)
-    names = {f.name.lower() for f in added}
+    names = {f.name.lower() for f in added} | ({source.lower()} if drop_source else set())
     kept = [f for f in df.schema if f.name.lower() not in names]
     schema = StructType([*kept, *added])
 
