@@ -12,13 +12,16 @@ import os
 import re
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
+from creditmart.llm.bpe import byte_alphabet
 from creditmart.llm.words import CHUNKS, MEMORY_WORDS, Ragged, WordNumbers, sums
 
 SPACE_MARK = "Ġ"  # stands for a space in byte-level vocabularies
 JOINED = 2000  # words in one call
+MARKS = ".,;:!?"  # at the end of a word, they are encoded apart from it
 # Python's split() takes these for white space, tokenizers don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -45,9 +48,7 @@ class Library:
         self.edge = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens at the edge of a word
         for token, number in vocabulary.items():
             self.edge[number] = token.endswith(self.ending) if self.ending else token[0] == SPACE_MARK
-        start = "" if self.ending else " "
-        self.word = re.compile(f"{start}[A-Za-z]+")
-        self.word_and_marks = re.compile(f"({start}[A-Za-z]+)([.,;:!?]+)")
+        self.letters = {byte: character for character, byte in byte_alphabet().items()}
 
     def split(self, text: str) -> list[str]:
         """Runs of characters that are encoded each by itself."""
@@ -55,12 +56,21 @@ class Library:
             return CHUNKS.findall(text)
         return (text.lower() if self.lower and text.isascii() else text).split()
 
+    def is_word(self, chunk: str) -> bool:
+        """Whether a run consists of letters that no normaliser changes, but for A to Z."""
+        letters = chunk if self.ending else chunk[1:] if chunk[:1] == " " else ""
+        return letters.isalpha() and (letters.isascii() or (
+            (not self.lower or letters == letters.lower()) and is_normalized("NFC", letters)))
+
+    def parts(self, chunk: str) -> tuple[str, ...]:
+        """A word and the marks behind it, or anything else as it is."""
+        word = chunk.rstrip(MARKS)
+        return (word, chunk[len(word):]) if len(word) < len(chunk) and self.is_word(word) else (chunk,)
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of plain words, joined, and how many each has."""
-        if self.ending:
-            texts = [w.lower() for w in words] if self.lower else words
-        else:
-            texts = [SPACE_MARK + w[1:] for w in words]
+        texts = [w.encode().decode("latin-1").translate(self.letters)
+                 for w in (map(str.lower, words) if self.lower else words)]
         found = self.merges.encode_batch_fast([" ".join(texts[i:i + JOINED]) for i in range(
             0, len(texts), JOINED)], add_special_tokens=False)
         flat = np.concatenate([np.zeros(0, np.int32), *[np.array(e.ids, np.int32) for e in found]])
@@ -102,12 +112,11 @@ class LibraryEncoder:
         return self.chunk_ids.take(rows), sums(self.chunk_ids.lengths(rows), counts)
 
     def _learn(self, chunks: list[str]) -> None:
-        with_marks, word = self.library.word_and_marks.fullmatch, self.library.word.fullmatch
-        split = [found.groups() if (found := with_marks(c)) else (c,) for c in chunks]
+        split = list(map(self.library.parts, chunks))
         counts = np.fromiter(map(len, split), np.int64, len(split))
         rows = self.parts.of(chain.from_iterable(split), int(counts.sum()))
         new = self.parts.since(len(self.part_ids))
-        plain = np.fromiter((word(p) is not None for p in new), bool, len(new))
+        plain = np.fromiter(map(self.library.is_word, new), bool, len(new))
         found = Ragged()
         found.extend(*self.library.encode_words([p for p, is_word in zip(new, plain, strict=True) if is_word]))
         found.extend(*self.library.encode_texts([p for p, is_word in zip(new, plain, strict=True)

@@ -147,7 +147,8 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int | N
             flat, lengths = encoder.encode(part.column("_text").to_pylist())
             if end_id is not None:
                 flat, lengths = np.insert(flat, np.cumsum(lengths), end_id), lengths + 1
-            held.append((part.column(key), flat, lengths))
+            # A copy of the keys, as a slice would keep the texts beside them.
+            held.append((part.column(key).take(pa.array(np.arange(part.num_rows))), flat, lengths))
             if sum(len(h[1]) for h in held) >= SHARD_TOKENS:
                 yield from shard()
         if held:

@@ -22,6 +22,7 @@ from creditmart.llm import (
     neighbours,
     packing,
     personal_data,
+    phrases,
     token_files,
 )
 from creditmart.llm.words import with_columns
@@ -148,3 +149,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=2).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         "offset")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, folder))
