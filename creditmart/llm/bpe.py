@@ -228,9 +228,14 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
+def vocabulary(specification: str) -> Vocabulary:
+    """One for all tasks of a Python worker."""
+    return Vocabulary(specification)
+
+
 def encoder(specification: str) -> Encoder:
-    """One for all tasks of a Python worker, which so share what it remembers."""
-    return Encoder(Vocabulary(specification))
+    """One for each task, so that what it remembers goes when the task ends."""
+    return Encoder(vocabulary(specification))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -259,7 +264,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids",
         specification = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def start():
-        tokens = encoder(specification.value).vocabulary.token_bytes
+        tokens = vocabulary(specification.value).token_bytes
         table = Ragged(np.uint8)
         table.extend(np.frombuffer(b"".join(tokens), np.uint8),
                      np.fromiter(map(len, tokens), np.int64, len(tokens)))

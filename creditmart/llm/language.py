@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+from copy import copy
 from itertools import chain
 
 import numpy as np
@@ -207,8 +208,11 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
+        own = copy(shipped.value)
+        own.forget()  # the words that it remembers are its own and go when the task ends
+
         def step(texts):
-            names, *numbers = shipped.value.identify(texts.to_pylist())
+            names, *numbers = own.identify(texts.to_pylist())
             return [pa.array(names, pa.string()), *map(pa.array, numbers)]
         return step
 

@@ -9,10 +9,6 @@ counts the ids of a shard before each document.
 
 from __future__ import annotations
 
-import os
-from functools import lru_cache
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,56 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from creditmart.llm.library_words import LibraryEncoder
 from creditmart.llm.simple8b import Packed, pack, unpack
-from creditmart.llm.words import (
-    CHUNKS,
-    MEMORY_WORDS,
-    Ragged,
-    WordNumbers,
-    int_lists,
-    sums,
-    with_columns,
-)
+from creditmart.llm.words import int_lists, with_columns
 
 PACKED_FIELDS = ("shard int, before bigint, n_tokens int, words array<bigint>, "
                  "offsets array<int>, escapes array<bigint>")
 
 
-class LibraryEncoder:
-    """The tokenizers library, asked once for each distinct chunk of text."""
-
-    def __init__(self, specification: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(specification)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.forget()
-
-    def forget(self) -> None:
-        self.chunks, self.ids = WordNumbers(), Ragged()
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.chunks) > MEMORY_WORDS:
-            self.forget()
-        split = [CHUNKS.findall(t) if t else [] for t in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        rows = self.chunks.of(chain.from_iterable(split), int(counts.sum()))
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(
-            self.chunks.since(len(self.ids)), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, new), np.int64, len(new))
-        self.ids.extend(np.fromiter(chain.from_iterable(new), np.int32, int(lengths.sum())),
-                        lengths)
-        return self.ids.take(rows), sums(self.ids.lengths(rows), counts)
-
-
-@lru_cache(maxsize=1)
-def library_encoder(specification: str) -> LibraryEncoder:
-    """One for all tasks of a Python worker, which so share what it remembers."""
-    return LibraryEncoder(specification)
-
-
 def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None,
           order: str = "doc_id", text: str = "text") -> None:
     """Encode each whole text with the tokenizers library and write its ids, in
@@ -85,7 +39,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None =
     ending = [] if end_id is None else [end_id]
 
     def start():
-        encode = library_encoder(specification.value).encode
+        encode = LibraryEncoder(specification.value).encode
         shard, written = TaskContext.get().partitionId(), 0
 
         def step(column):
