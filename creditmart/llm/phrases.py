@@ -24,7 +24,7 @@ from creditmart.sources.files import materialize
 
 LONGEST = 4
 FILTER_BITS = 1 << 27  # 16 MB in every task
-TRIE_NODES = 1 << 20  # in one trie; more phrases are counted with several
+TRIE_NODES = 1 << 19  # in one trie; more phrases are counted with several
 SPLITS = np.zeros(256, bool)  # bytes that end a piece of text
 SPLITS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 INK = ~SPLITS
@@ -104,9 +104,9 @@ def passing(ids: DataFrame) -> np.ndarray:
     """A bit for each hash of ``ids``: with very many of them, others pass too."""
     slot = F.pmod("id", F.lit(FILTER_BITS))
     found = ids.groupBy(F.floor(slot / 64).alias("at")).agg(F.bit_or(
-        F.expr(f"shiftleft(1L, CAST(pmod(id, {FILTER_BITS}) % 64 AS INT))")).alias("bits")).toPandas()
+        F.expr(f"shiftleft(1L, CAST(pmod(id, {FILTER_BITS}) % 64 AS INT))")).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
     return bits.view(np.uint8)
 
 
@@ -155,8 +155,8 @@ def count_exactly(texts: DataFrame, table: DataFrame) -> DataFrame:
         part = table.where(F.pmod(F.xxhash64("first"), F.lit(tries)) == number)
         top = part.select(F.lit(0).cast("bigint").alias("front"), F.col("group").alias("symbol"),
                           F.col("group").alias("id")).distinct()
-        nodes = part.select("front", "symbol", "id").union(top).toPandas()
-        shipped = context.broadcast(DoubleArray(*[nodes[c].to_numpy(np.int64) for c in nodes]))
+        nodes = part.select("front", "symbol", "id").union(top).toArrow()
+        shipped = context.broadcast(DoubleArray(*[c.to_numpy() for c in nodes.columns]))
 
         def run(batches, shipped=shipped):
             trie = shipped.value

@@ -43,7 +43,7 @@ class DoubleArray:
         state = np.zeros(count, np.int64)
         state[child] = np.repeat(base, counts) + edge % 256
         size = int(state.max(initial=0)) + 257
-        self.base, self.check = np.full(size, -256), np.full(size, -1)
+        self.base, self.check = np.full(size, -256, np.int32), np.full(size, -1, np.int32)
         self.ids = np.zeros(size, np.int64)
         self.base[state[heads]], self.check[state[child]] = base, state[edge // 256]
         self.ids[state[1:len(ids) + 1]] = ids
