@@ -72,7 +72,9 @@ def similar_names(nodes: DataFrame) -> DataFrame:
     names are at most two edits apart; ``a`` is open."""
     crowded = nodes.groupBy("block").count().where("count > 1")
     meeting = nodes.join(crowded, "block", "left_semi")
-    seeking = _meeting_keys(meeting.where("open"), True).withColumnRenamed("node", "a")
+    # Names have a hundred keys each, which Spark's estimate leaves out: it would take them
+    # for small enough to broadcast.
+    seeking = _meeting_keys(meeting.where("open"), True).withColumnRenamed("node", "a").hint("merge")
     met = seeking.join(_meeting_keys(meeting, False).withColumnRenamed("node", "b"), "key").where(
         "a <> b").select("a", "b").distinct()
 

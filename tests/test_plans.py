@@ -56,6 +56,17 @@ def test_top_customers_limit_per_month_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan
 
 
+def test_keys_of_names_are_never_broadcast(spark):
+    from creditmart.operators.identity import similar_names
+    from creditmart.sources.files import materialize
+    nodes = materialize(spark.createDataFrame(
+        [(1, "job Nurse", "annalee", True), (2, "job Nurse", "annabee", True)],
+        "node bigint, block string, name string, open boolean"))
+    pairs = similar_names(nodes)
+    assert "SortMergeJoin [key" in _plan(pairs)
+    assert {(row.a, row.b) for row in pairs.collect()} == {(1, 2), (2, 1)}
+
+
 def test_materialize_reads_back_the_same_rows(spark):
     from creditmart.sources.files import materialize
     df = spark.range(50).selectExpr("id", "id * 2 AS twice")
