@@ -97,7 +97,9 @@ class Mart:
 
     @cached_property
     def loan_months(self) -> DataFrame:
-        return loans.resolve_loan_months(self.silver_loans)
+        # Winning rows are found by sorting. Rows are dealt out by loan first, or each task
+        # would sort all that it reads, which in a well compressed extract are very many.
+        return loans.resolve_loan_months(self.silver_loans.repartition("loan_id"))
 
     @cached_property
     def loan_applications(self) -> DataFrame:

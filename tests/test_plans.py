@@ -43,6 +43,11 @@ def test_silver_typing_is_one_narrow_stage(spark, sf_small):
     assert all("RoundRobinPartitioning" in line for line in exchanges), plan
 
 
+def test_loan_months_are_dealt_out_before_they_are_sorted(spark, sf_small):
+    dealt_out = _plan(Mart(spark, sf_small).loan_months).rpartition("Exchange")[2]
+    assert "Scan parquet" in dealt_out and "Sort" not in dealt_out
+
+
 def test_month_reads_prune_partitions(spark, sf_small, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     build_tables(spark, sf_small, lake, ["silver_loans"])
