@@ -89,13 +89,23 @@ def _finish(*queries: StreamingQuery) -> None:
 
 # --- row-local streams ----------------------------------------------------------
 
+MONTH_SHARES = 16
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by month, each month in shares. A writer sorts what its task
+    holds by month; without this, that would be all rows the task reads, which in a
+    well compressed extract are very many."""
+    return rows.repartition("snapshot_date", F.pmod(F.xxhash64(*rows.columns), F.lit(MONTH_SHARES)))
+
+
 def stream_bronze_landing(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
                           available_now: bool = True) -> DataFrame:
     """Land arriving ledger rows as CSV per month; dropped rows go to the
     quarantine with their reason."""
     lake = _lake(spark, lake_dir, "stream-bronze")
     raw = raw_stream(spark, source_dir, LEDGER.name)
-    landed = _start(landing.land(raw, LEDGER), f"{lake.root}/_checkpoints/bronze_loans",
+    landed = _start(_by_month(landing.land(raw, LEDGER)), f"{lake.root}/_checkpoints/bronze_loans",
                     available_now, format="csv", options=CSV_OPTIONS,
                     partition_by=["snapshot_date"], path=lake.path("bronze_loans"))
     rejected = _start(landing.rejected_rows(raw, LEDGER), f"{lake.root}/_checkpoints/quarantine",

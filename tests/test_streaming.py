@@ -121,3 +121,9 @@ def test_folded_table_keeps_the_newest_rows(spark, tmp_path, monkeypatch):
             table.append(spark.createDataFrame(rows, schema), batch)
     again = state.BatchTable(spark, str(tmp_path / "t"), schema, ["k"])
     assert {tuple(r) for r in again.rows().collect()} == {("a", 2), ("b", 4), (None, 0)}
+
+
+def test_rows_are_dealt_out_by_month_before_they_are_written(spark):
+    rows = spark.range(1000).selectExpr("id", "date'2024-01-01' + cast(id % 2 AS int) AS snapshot_date")
+    plan = jobs._by_month(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(snapshot_date" in plan
