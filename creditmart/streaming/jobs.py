@@ -120,7 +120,7 @@ def stream_silver_loans(spark: SparkSession, source_dir: str, lake_dir: str | No
     """Type arriving ledger rows and derive their delinquency measures."""
     lake = _lake(spark, lake_dir, "stream-silver")
     silver = cleaning.type_loans(landing.land(raw_stream(spark, source_dir, LEDGER.name), LEDGER))
-    _finish(_start(silver, f"{lake.root}/_checkpoints/silver_loans", available_now,
+    _finish(_start(_by_month(silver), f"{lake.root}/_checkpoints/silver_loans", available_now,
                    format="parquet", partition_by=["snapshot_date"],
                    path=lake.path("silver_loans")))
     return read_parquet_table(spark, lake.path("silver_loans"), TABLES["silver_loans"].schema)
@@ -131,7 +131,7 @@ def stream_label_store(spark: SparkSession, source_dir: str, lake_dir: str | Non
     """Emit a label as soon as a loan's month-6 row arrives."""
     lake = _lake(spark, lake_dir, "stream-labels")
     silver = cleaning.type_loans(landing.land(raw_stream(spark, source_dir, LEDGER.name), LEDGER))
-    _finish(_start(loans.label_loans(silver), f"{lake.root}/_checkpoints/label_store",
+    _finish(_start(_by_month(loans.label_loans(silver)), f"{lake.root}/_checkpoints/label_store",
                    available_now, format="parquet",
                    partition_by=["label_def", "snapshot_date"], path=lake.path("label_store")))
     return read_parquet_table(spark, lake.path("label_store"), LABEL_STORE)
