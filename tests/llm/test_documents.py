@@ -145,6 +145,17 @@ def test_loose_forms_of_personal_data_are_found(spark):
     assert [clean[f"the {x} lore"] for x in wrong] == [f"the {x} lore" for x in wrong]
 
 
+def test_personal_data_is_learnt_from_all_examples(spark, monkeypatch):
+    # Made-up addresses, each rewritten into five loose forms.
+    docs = spark.range(8000).selectExpr("concat('mail u', id, '@host', id, '.org on 2021-03-04 now') AS text")
+    learnt = []
+    fit = personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: (
+        learnt.append(rows.where("label = 1").count()), fit(self, rows))[1])
+    personal_data.train(docs, trees=1, depth=1)
+    assert 28_000 < learnt[0] < 32_000  # three quarters of 40,000
+
+
 @pytest.mark.parametrize("window", [8, 4096])
 def test_nearest_vectors(spark, window):
     rng = np.random.default_rng(6)
