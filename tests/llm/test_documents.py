@@ -201,6 +201,18 @@ def test_languages_of_held_out_texts(spark, sf_medium):
     assert {(r.lang_pred, r.score) for r in language.identify(none, model).collect()} == {("und", 0.0)}
 
 
+def test_every_held_out_text_counts_for_the_least_fit(spark):
+    model = language.Model(["aa", "bb"], [b" ", b"a", b"b", b"c"], np.array(
+        [[0.25, 0.25], [0.5, 0.05], [0.05, 0.5], [0.2, 0.2]]))
+    usual = spark.range(2500).selectExpr("concat('aaa ', id) AS text", "'aa' AS lang")
+    # The worst text comes last in the order of hashes.
+    worst = spark.range(20_000).selectExpr("concat('aca ', id) AS text", "'aa' AS lang").orderBy(
+        F.desc(F.xxhash64("text"))).limit(1)
+    held = usual.union(worst)
+    fit = language.identify(worst, model).first().fit
+    assert language.least_fits(held, model)["aa"] == pytest.approx(1.1 * fit, rel=0.01)
+
+
 def test_texts_in_untaught_languages_are_dropped(spark, sf_medium):
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet").where("lang IS NOT NULL AND text <> ''")
     docs = docs.withColumn("real", docs.lang).withColumn("lang", F.expr(
