@@ -21,7 +21,7 @@ def _col(c: ColumnOrName) -> Column:
 # day or month written d or M, exactly two for dd or MM, four for the year.
 DATE_SHAPES = {
     "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
-    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}\z",
 }
 
 
@@ -33,7 +33,8 @@ def parse_date(c: ColumnOrName, pattern: str) -> Column:
     as ``027/02/2024``.
     """
     c = _col(c)
-    parsed = F.try_to_date(c, pattern)
+    # A cast reads such text by the same rules, but several times faster.
+    parsed = c.try_cast("date") if pattern == "yyyy-MM-dd" else F.try_to_date(c, pattern)
     shape = DATE_SHAPES.get(pattern)
     return F.when(c.rlike(shape), parsed) if shape else parsed
 

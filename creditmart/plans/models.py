@@ -12,6 +12,7 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -43,14 +44,20 @@ def model_inputs(model_rows: DataFrame, features: Sequence[str] = FEATURE_COLUMN
     return model_rows.select("loan_id", "feature_snapshot_date", "label", *cols)
 
 
-def _pipeline(features: Sequence[str], estimator) -> Pipeline:
+def _preparation(features: Sequence[str]) -> Pipeline:
     raw = [f"x_{c}" for c in features]
     imputed = [f"i_{c}" for c in features]
     imputer = Imputer(inputCols=raw, outputCols=imputed, strategy="median", missingValue=float("nan"))
     assembler = VectorAssembler(inputCols=[*imputed, *[f"m_{c}" for c in features]],
                                 outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    return Pipeline(stages=[imputer, assembler, scaler, estimator])
+    return Pipeline(stages=[imputer, assembler, scaler])
+
+
+def _vectors(preparation: PipelineModel, data: DataFrame) -> DataFrame:
+    """What estimators learn from, kept for several passes. It stays on the executors'
+    disks, as estimators keep their own form of it in memory."""
+    return preparation.transform(data).select("label", "features").persist(StorageLevel.DISK_ONLY)
 
 
 def winsorize(train: DataFrame, frames: Sequence[DataFrame], features: Sequence[str],
@@ -111,7 +118,7 @@ def default_model_scoring(spark: SparkSession, source_dir: str,
     train = data.where(F.col("feature_snapshot_date") <= cutoff)
     holdout = data.where(F.col("feature_snapshot_date") > cutoff)
     train, holdout = winsorize(train, [train, holdout], FEATURE_COLUMNS)
-    model = _pipeline(FEATURE_COLUMNS, _scoring_estimator()).fit(train)
+    model = Pipeline(stages=[*_preparation(FEATURE_COLUMNS).getStages(), _scoring_estimator()]).fit(train)
     scored = model.transform(holdout).select(
         "loan_id", "feature_snapshot_date", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].cast("double").alias("score"))
@@ -149,8 +156,8 @@ def default_model_training_at_scale(spark: SparkSession, source_dir: str, folds:
     """Cross-validate candidate models with time-ordered folds.
 
     Every fold trains on all months up to its cut and validates on the
-    following months, so no fold ever trains on the future. Each candidate
-    is fitted once per fold; the result lists the holdout area under the ROC
+    following months, so no fold ever trains on the future. Rows are prepared
+    once per fold, and each candidate is fitted to them; the result lists the holdout area under the ROC
     curve of every candidate and fold, plus each candidate's mean.
     """
     data = materialize(model_inputs(Mart(spark, source_dir).model_dataset))
@@ -169,12 +176,16 @@ def default_model_training_at_scale(spark: SparkSession, source_dir: str, folds:
         train = data.where(F.col("feature_snapshot_date") <= F.lit(train_end))
         valid = data.where(F.col("feature_snapshot_date").between(F.lit(valid_start),
                                                                   F.lit(valid_end)))
+        preparation = _preparation(FEATURE_COLUMNS).fit(train)
+        train, valid = _vectors(preparation, train), _vectors(preparation, valid)
         for name, estimator in candidates.items():
-            model = fitted(_pipeline(FEATURE_COLUMNS, estimator.copy()), train)
+            model = fitted(Pipeline(stages=[estimator.copy()]), train)
             scored = model.transform(valid).select(
                 "label", vector_to_array("probability")[1].alias("score"))
             rows.append((name, i + 1, train_end, valid_start, valid_end,
                          float(evaluator.evaluate(scored))))
+        train.unpersist()
+        valid.unpersist()
     folds_df = spark.createDataFrame(
         rows, "model string, fold int, train_end date, valid_start date, valid_end date, "
               "auc double")

@@ -41,3 +41,11 @@ def test_time_ordered_cross_validation_reports_each_fold(spark, sf_small):
         assert r.train_end < r.valid_start <= r.valid_end
         assert 0.0 <= r.auc <= 1.0 and 0.0 <= r.mean_auc <= 1.0
     assert sorted({r.fold for r in out}) == [1, 2]
+
+
+def test_rows_are_prepared_once_per_fold(spark, sf_small, monkeypatch):
+    fits = []
+    fit = models.Imputer.fit
+    monkeypatch.setattr(models.Imputer, "fit", lambda *args: fits.append(1) or fit(*args))
+    models.default_model_training_at_scale(spark, sf_small, folds=2, horizon=3)
+    assert len(fits) == 2
