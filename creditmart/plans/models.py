@@ -118,7 +118,10 @@ def default_model_scoring(spark: SparkSession, source_dir: str,
     train = data.where(F.col("feature_snapshot_date") <= cutoff)
     holdout = data.where(F.col("feature_snapshot_date") > cutoff)
     train, holdout = winsorize(train, [train, holdout], FEATURE_COLUMNS)
-    model = Pipeline(stages=[*_preparation(FEATURE_COLUMNS).getStages(), _scoring_estimator()]).fit(train)
+    preparation = _preparation(FEATURE_COLUMNS).fit(train)
+    vectors = _vectors(preparation, train)
+    model = PipelineModel([*preparation.stages, _scoring_estimator().fit(vectors)])
+    vectors.unpersist()
     scored = model.transform(holdout).select(
         "loan_id", "feature_snapshot_date", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].cast("double").alias("score"))
