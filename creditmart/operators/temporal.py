@@ -69,23 +69,21 @@ def asof_matches(requests: DataFrame, history: DataFrame, key: str, request_time
     and the payload always comes whole from that one row. Without a match the
     payload is NULL. NULL keys and times have no row.
     """
-    hist = (history.where(F.col(key).isNotNull() & F.col(history_time).isNotNull())
-            .groupBy(F.col(key).alias("_k"), F.col(history_time).alias("_t"))
-            .agg(F.max(F.struct(*payload)).alias("_p")))
+    known = history.where(F.col(key).isNotNull() & F.col(history_time).isNotNull()).withColumns(
+        {"_k": F.col(key), "_mt": F.col(history_time)})
     wanted = (requests.where(F.col(key).isNotNull() & F.col(request_time).isNotNull())
               .select(F.col(key).alias("_k"), F.col(request_time).alias("_t")).distinct())
-    matched = F.struct(F.col("_t").alias("_mt"), F.col("_p").alias("_p"))
-    hist_events = hist.select("_k", "_t", F.lit(0).alias("_side"), matched.alias("_m"))
-    match_type = hist_events.schema["_m"].dataType
-    events = hist_events.unionByName(
-        wanted.select("_k", "_t", F.lit(1).alias("_side"), F.lit(None).cast(match_type).alias("_m")))
+    # Only keys and times meet in the window. The payload is shuffled once, to be joined.
+    events = (known.select("_k", F.col("_mt").alias("_t"), F.lit(0).alias("_side")).distinct()
+              .unionByName(wanted.withColumn("_side", F.lit(1))))
     w = (Window.partitionBy("_k").orderBy("_t", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (events.withColumn("_hit", F.last("_m", ignorenulls=True).over(w))
-            .where(F.col("_side") == 1)
-            .select(F.col("_k").alias(key), F.col("_t").alias(request_time),
-                    F.col("_hit._mt").alias(matched_time),
-                    *[F.col(f"_hit._p.{c}").alias(c) for c in payload]))
+    matched = events.withColumn("_mt", F.last(F.when(F.col("_side") == 0, F.col("_t")),
+                                              ignorenulls=True).over(w)).where(F.col("_side") == 1)
+    hist = known.groupBy("_k", "_mt").agg(F.max(F.struct(*payload)).alias("_p"))
+    return matched.join(hist, ["_k", "_mt"], "left").select(
+        F.col("_k").alias(key), F.col("_t").alias(request_time), F.col("_mt").alias(matched_time),
+        *[F.col(f"_p.{c}").alias(c) for c in payload])
 
 
 def asof_join(requests: DataFrame, history: DataFrame, key: str, request_time: str,

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from creditmart.operators.temporal import asof_join
+from creditmart.operators.temporal import asof_join, asof_matches
 
 D = dt.date
 
@@ -73,3 +73,18 @@ def test_profile_ignores_rows_after_the_date(spark, sf_small):
     _same(customer_profile_asof(attrs, fins, "2024-06-15"),
           customer_profile_asof(attrs.unionByName(later_attrs), fins.unionByName(later_fins),
                                 "2024-06-15"))
+
+
+def test_payload_is_not_shuffled_for_the_window(spark):
+    requests = spark.createDataFrame([("a", D(2024, 3, 1))], "who string, day date")
+    history = spark.createDataFrame([("a", D(2024, 1, 1), 1.5)], "who string, day date, wide double")
+    found = asof_matches(requests, history, "who", "day", "day", ["wide"], "matched")
+    assert [tuple(r) for r in found.collect()] == [("a", D(2024, 3, 1), D(2024, 1, 1), 1.5)]
+
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    windows = [n for n in nodes(found._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Window"]
+    assert windows and all("wide" not in n.schema().simpleString() for n in windows)
