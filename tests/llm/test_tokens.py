@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from creditmart.llm import bpe, edit_counts, simple8b, token_files
 from creditmart.llm.queries import tokenizer_file
+from creditmart.llm.words import portions
 
 # Made-up texts: odd white space, scripts, repeats and the special token's string.
 ODD = ["", " ", "  \n\t x", "a  b  c\x1c\x1d d", "<|endoftext|> a<|endoftext|>",
@@ -105,5 +107,23 @@ def test_edited_counts_equal_counting_again(spark, library):
         assert row.n_tokens == len(library.encode(text or "", add_special_tokens=False).ids)
 
 
+def test_arrow_gives_memory_back_after_the_last_batch():
+    def resident():
+        with open("/proc/self/statm", encoding="ascii") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    def batches():
+        for _ in range(4):  # made-up rows, read as a task reads them
+            pieces = [pa.array(["x" * 1000] * 1000) for _ in range(40)]
+            yield pa.record_batch([pa.concat_arrays(pieces)], names=["text"])
+
+    for part in portions(batches(), "text"):
+        assert part.num_rows
+    del part
+    before = resident()
+    pa.default_memory_pool().release_unused()
+    assert before - resident() < 60
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokenizer_file())
