@@ -14,16 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.bpe import Encoder, encoder
-from creditmart.llm.words import CHUNKS, int_lists, portions, with_columns
+from creditmart.llm.words import CHUNKS, int_lists, portions, sums, with_columns
 
 LEAF_CHUNKS = 64
 
 
-def leaves(text: str, encode: Encoder) -> tuple[list[int], list[int]]:
-    """Characters and tokens of each run of LEAF_CHUNKS chunks of a text."""
-    chunks = CHUNKS.findall(text)
-    runs = ["".join(chunks[i:i + LEAF_CHUNKS]) for i in range(0, len(chunks), LEAF_CHUNKS)]
-    return [len(r) for r in runs], encode.encode(runs)[1].tolist() if runs else []
+def leaves(texts: list[str | None], encode: Encoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters and tokens of each run of LEAF_CHUNKS chunks of all texts, and how
+    many runs each text has."""
+    chunks, counts = [], np.zeros(len(texts), np.int64)
+    for at, text in enumerate(texts):
+        found = CHUNKS.findall(text) if text else []
+        chunks += found
+        counts[at] = len(found)
+    runs = -(-counts // LEAF_CHUNKS)
+    lengths = np.full(int(runs.sum()), LEAF_CHUNKS)
+    filled = runs > 0
+    lengths[np.cumsum(runs)[filled] - 1] -= (runs * LEAF_CHUNKS - counts)[filled]
+    return (sums(np.fromiter(map(len, chunks), np.int64, len(chunks)), lengths),
+            sums(encode.count(chunks), lengths), runs)
 
 
 class Tree:
@@ -61,27 +70,45 @@ class Tree:
                 level[at] = sum(below[2 * at:2 * at + 2])
 
 
-def edit(text: str, sizes: Tree, tokens: Tree, start: int, end: int, new: str,
-         encode: Encoder) -> tuple[str, int]:
-    """Replace characters ``start`` to ``end`` of ``text``; returns the new text
-    and how many of its characters were encoded again."""
-    changed = text[:start] + new + text[end:]
-    if not sizes.total:
-        lengths, counts = leaves(changed, encode)
-        sizes.replace(0, 0, lengths)
-        tokens.replace(0, 0, counts)
-        return changed, len(changed)
-    first, before = sizes.find(start)
-    last, past = sizes.find(max(start, end - 1))
-    if first:
-        first -= 1
-        before -= sizes.levels[0][first]
-    stop = min(last + 2, len(sizes.levels[0]))
-    after = past + sum(sizes.levels[0][last:stop]) + len(changed) - len(text)
-    lengths, counts = leaves(changed[before:after], encode)
-    sizes.replace(first, stop, lengths)
-    tokens.replace(first, stop, counts)
-    return changed, after - before
+class Document:
+    """A text with its trees, while it is edited."""
+
+    def __init__(self, text: str, sizes: list[int], tokens: list[int]):
+        self.text, self.sizes, self.tokens, self.encoded = text, Tree(sizes), Tree(tokens), 0
+
+    def edit(self, start: int | None, end: int | None, new: str | None) -> tuple[int, int, str]:
+        """Replace characters ``start`` to ``end`` of the text; returns the leaves that are
+        out of date, first and last (exclusive), and the text that takes their place."""
+        start = min(max(start or 0, 0), len(self.text))
+        end = min(max(end or 0, start), len(self.text))
+        changed = self.text[:start] + (new or "") + self.text[end:]
+        first = stop = before = 0
+        after = len(changed)
+        if self.sizes.total:
+            first, before = self.sizes.find(start)
+            last, past = self.sizes.find(max(start, end - 1))
+            if first:
+                first -= 1
+                before -= self.sizes.levels[0][first]
+            stop = min(last + 2, len(self.sizes.levels[0]))
+            after = past + sum(self.sizes.levels[0][last:stop]) + len(changed) - len(self.text)
+        self.text = changed
+        self.encoded += after - before
+        return first, stop, changed[before:after]
+
+
+def edit_all(documents: list[Document], edits: list[list], encode: Encoder) -> None:
+    """Apply each document's edits in their order. What the first edits of all documents
+    change is encoded at once, then what the second ones do, and so on."""
+    turn = 0
+    while going := [(d, e[turn]) for d, e in zip(documents, edits, strict=True) if turn < len(e)]:
+        stale = [d.edit(e["start"], e["end"], e["new"]) for d, e in going]
+        sizes, tokens, runs = leaves([text for _, _, text in stale], encode)
+        sizes, tokens, ends = sizes.tolist(), tokens.tolist(), np.cumsum(runs).tolist()
+        for (document, _), (first, stop, _), a, b in zip(going, stale, [0, *ends], ends, strict=False):
+            document.sizes.replace(first, stop, sizes[a:b])
+            document.tokens.replace(first, stop, tokens[a:b])
+        turn += 1
 
 
 def count(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -94,17 +121,8 @@ def count(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame
         encode = encoder(specification.value)
 
         def step(texts):
-            runs, per_text = [], []
-            for value in texts.to_pylist():
-                chunks = CHUNKS.findall(value) if value else []
-                found = ["".join(chunks[i:i + LEAF_CHUNKS])
-                         for i in range(0, len(chunks), LEAF_CHUNKS)]
-                runs += found
-                per_text.append(len(found))
-            counts = np.array(per_text, np.int64)
-            tokens = encode.encode(runs)[1]
-            return [int_lists(np.fromiter(map(len, runs), np.int32, len(runs)), counts),
-                    int_lists(tokens.astype(np.int32), counts)]
+            sizes, tokens, runs = leaves(texts.to_pylist(), encode)
+            return [int_lists(sizes.astype(np.int32), runs), int_lists(tokens.astype(np.int32), runs)]
 
         return step
 
@@ -136,21 +154,13 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_file: str, key:
     def change(batches):
         encode = encoder(specification.value)
         for batch in portions(batches, text):
-            rows = []
-            for value, lengths, counts, changes in zip(
-                    *(batch.column(c).to_pylist() for c in (*fixed[:3], "edits")), strict=True):
-                if changes:
-                    value, encoded = value or "", 0
-                    sizes, tokens = Tree(lengths), Tree(counts)
-                    for item in changes:
-                        begin = min(max(item["start"] or 0, 0), len(value))
-                        end = min(max(item["end"] or 0, begin), len(value))
-                        value, again = edit(value, sizes, tokens, begin, end, item["new"] or "",
-                                            encode)
-                        encoded += again
-                    rows.append((value, sizes.levels[0], tokens.levels[0], tokens.total, encoded))
-                else:
-                    rows.append((value, lengths, counts, sum(counts), 0))
+            documents = [Document(text or "", sizes, tokens) for text, sizes, tokens in zip(
+                *(batch.column(c).to_pylist() for c in fixed[:3]), strict=True)]
+            edits = [e or [] for e in batch.column("edits").to_pylist()]
+            edit_all(documents, edits, encode)
+            absent = batch.column(text).is_null().to_pylist()
+            rows = [(None if none and not e else d.text, d.sizes.levels[0], d.tokens.levels[0],
+                     d.tokens.total, d.encoded) for d, e, none in zip(documents, edits, absent, strict=True)]
             kinds = [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int64(), pa.int64()]
             made = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made],

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from creditmart.llm import bpe, edit_counts, simple8b, token_files
 from creditmart.llm.queries import tokenizer_file
-from creditmart.llm.words import portions
+from creditmart.llm.words import CHUNKS, portions
 
 # Made-up texts: odd white space, scripts, repeats and the special token's string.
 ODD = ["", " ", "  \n\t x", "a  b  c\x1c\x1d d", "<|endoftext|> a<|endoftext|>",
@@ -46,6 +46,33 @@ def test_encoding_equals_the_library(library, encoder):
             assert flat[begin:end].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_counts_stay_right_when_words_are_forgotten(library, encoder):
+    texts = some_texts(1500)
+    for at in range(0, len(texts), 100):
+        chunks = [c for text in texts[at:at + 100] for c in CHUNKS.findall(text)]
+        want = [len(e.ids) for e in library.encode_batch(chunks, add_special_tokens=False)]
+        assert encoder.count(chunks).tolist() == want
+
+
+def test_edits_of_many_documents_are_encoded_together(encoder):
+    calls = []
+
+    class Counted:
+        def count(self, chunks):
+            calls.append(len(chunks))
+            return encoder.count(chunks)
+
+    texts = ["some plain words " * 90] * 50
+    sizes, tokens, runs = (a.tolist() for a in edit_counts.leaves(texts, encoder))
+    documents = [edit_counts.Document(t, sizes[i * n:i * n + n], tokens[i * n:i * n + n])
+                 for i, (t, n) in enumerate(zip(texts, runs, strict=True))]
+    edits = [[{"start": i, "end": i + 3, "new": "x y"}] * (1 + i % 2) for i in range(50)]
+    edit_counts.edit_all(documents, edits, Counted())
+    assert len(calls) == 2
+    whole = encoder.encode([d.text for d in documents])[1]
+    assert [d.tokens.total for d in documents] == whole.tolist()
+
+
 def test_pairs_are_compatible_exactly_if_merging_keeps_them(encoder):
     vocabulary, rng = encoder.vocabulary, random.Random(5)
     pairs = [(rng.randrange(5000), rng.randrange(5000)) for _ in range(3000)]
